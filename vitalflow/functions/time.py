@@ -37,11 +37,14 @@ def epoch_text_to_timestamp(c: Column | str) -> Column:
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:
     """Numeric epoch seconds (long or double) to a timestamp, keeping any fraction.
 
-    NULL, NaN and out-of-range values give NULL instead of failing the query.
+    A fractional value is rounded to the nearest microsecond, so a payload time
+    such as ``1766515287.456`` keeps exactly its milliseconds (multiplying the
+    binary double by 10^6 and truncating would give ``.455999``).  NULL, NaN
+    and out-of-range values give NULL instead of failing the query.
     """
-    v = _col(c)
-    ok = v.isNotNull() & ~F.isnan(v.cast("double")) & (F.abs(v.cast("double")) <= F.lit(_MAX_EPOCH_SECONDS))
-    return F.when(ok, F.timestamp_seconds(v))
+    v = _col(c).cast("double")
+    ok = v.isNotNull() & ~F.isnan(v) & (F.abs(v) <= F.lit(_MAX_EPOCH_SECONDS))
+    return F.when(ok, F.timestamp_micros(F.round(v * F.lit(1_000_000.0)).cast("long")))
 
 
 def whole_seconds(ts: Column | str) -> Column:
