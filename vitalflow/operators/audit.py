@@ -38,6 +38,7 @@ def table_counts(spark: SparkSession, names=DEFAULT_OBJECTS, database: str | Non
     for name in names:
         q = _qualified(database, name)
         if spark.catalog.tableExists(q):
+            spark.catalog.refreshTable(q)
             parts.append(spark.table(q).agg(F.count(F.lit(1)).alias("row_count"))
                          .select(F.lit(name).alias("table_name"), F.lit(True).alias("exists"), "row_count"))
         else:
@@ -57,12 +58,13 @@ DELIVERY_CHECKS = (
 )
 
 
-def expect_counts(spark: SparkSession, expected: dict[str, int], database: str | None = None,
+def expect_counts(spark: SparkSession, expected, database: str | None = None,
                   checks=DELIVERY_CHECKS) -> DataFrame:
     """Compare row counts (optionally under a predicate) with expected values, one row per check.
 
-    Checks on the same table are computed in one aggregation.  A NULL
-    predicate result (a NULL topic) satisfies no check.
+    ``expected`` maps check names to counts, or is a frame of
+    (check_name, expected).  Checks on the same table are computed in one
+    aggregation.  A NULL predicate result (a NULL topic) satisfies no check.
     """
     by_table: dict[str, list] = {}
     for name, table, pred in checks:
@@ -70,6 +72,7 @@ def expect_counts(spark: SparkSession, expected: dict[str, int], database: str |
     parts = []
     for table, items in by_table.items():
         aggs = [F.count_if(F.coalesce(F.expr(pred), F.lit(False))).alias(f"c{i}") for i, (_, pred) in enumerate(items)]
+        spark.catalog.refreshTable(_qualified(database, table))
         counts = spark.table(_qualified(database, table)).agg(*aggs)
         stack = ", ".join(
             f"'{name}', '{table}', '{pred.replace(chr(39), chr(39) * 2)}', c{i}" for i, (name, pred) in enumerate(items)
@@ -77,7 +80,10 @@ def expect_counts(spark: SparkSession, expected: dict[str, int], database: str |
         parts.append(counts.selectExpr(
             f"stack({len(items)}, {stack}) as (check_name, table_name, predicate, actual)"
         ))
-    exp = spark.createDataFrame([(k, int(v)) for k, v in expected.items()], "check_name string, expected bigint")
+    if isinstance(expected, DataFrame):
+        exp = expected.select("check_name", F.col("expected").cast("long"))
+    else:
+        exp = spark.createDataFrame([(k, int(v)) for k, v in expected.items()], "check_name string, expected bigint")
     out = reduce(DataFrame.unionByName, parts).join(exp, "check_name", "left")
     return out.select(
         "check_name", "table_name", "predicate", "expected", F.col("actual").cast("long").alias("actual"),
