@@ -13,7 +13,7 @@ FEEDS = ("registrations", "gym_logins", "envelopes", "relay_envelopes", "calenda
 
 
 def data_dir(sf: str = "sf0.01") -> str:
-    """Folder of a scale factor's tables, under the folder named by TEST_DATA_DIR."""
+    """Folder of a scale factor's tables (or of the 'odd' copy), under the folder named by TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], sf)
 
 

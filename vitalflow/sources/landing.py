@@ -63,10 +63,13 @@ def read_relay(spark: SparkSession, landing: str, glob: str = RELAY_GLOB) -> Dat
 
 
 def list_landing(spark: SparkSession, landing: str, prefix: str = "landing/") -> DataFrame:
-    """Listing of the landing folder: (path, size_bytes, modified), one row per file.
+    """Listing of the landing folder: (path, size_bytes, modified), one row per non-empty file.
 
-    Uses the binary-file source without its ``content`` column, so no file is
-    read; ``path`` is ``prefix`` plus the file name.
+    Uses the binary-file source without its ``content`` column, so no file
+    content is read and the listing is distributed like any scan; ``path`` is
+    ``prefix`` plus the file name.  File sources skip zero-length files, so an
+    empty file (which holds no rows either) is not listed; audits that must
+    count empty files take the folder's own listing table instead.
     """
     files = spark.read.format("binaryFile").load(landing).select("path", "length", "modificationTime")
     name = F.regexp_extract(F.col("path"), r"([^/]*)$", 1)
