@@ -23,10 +23,15 @@ def test_no_cross_join_or_python(spark, name):
 
 def test_topic_filter_and_columns_reach_scan(spark):
     text = plan_text(queries.heart_rate(spark, support.data_dir("sf0.001")))
-    assert "PushedFilters: [IsNotNull(topic), IsNotNull(value), EqualTo(topic,bpm)]" in text
+    assert "EqualTo(topic,bpm)]" in text.split("PushedFilters: ", 1)[1].split("ReadSchema", 1)[0]
     assert "ReadSchema: struct<value:string,topic:string>" in text
 
 
+def test_payload_parsed_once_per_row(spark):
+    text = plan_text(queries.heart_rate(spark, support.data_dir("sf0.001")))
+    assert text.count("from_json(") == 1
+
+
 def test_interval_join_keys_on_device_and_bucket(spark):
     text = plan_text(queries.workout_bpm(spark, support.data_dir("sf0.001")))
     assert "_bucket" in text and "device_id" in text

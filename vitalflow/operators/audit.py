@@ -266,20 +266,30 @@ def payload_rejects(envelopes: DataFrame, file_col: str = "file_name") -> DataFr
     """Heart-rate, workout and profile messages whose payload is unusable, with the reason.
 
     'unparsable' when the value is not a JSON object; otherwise 'missing_field'
-    when a required field is NULL, absent or of the wrong type.
+    when a required field is NULL, absent or of the wrong type.  One scan
+    serves all three topics: each row is decoded with its own topic's schema,
+    and the JSON-object test runs only on rows already missing a field (a
+    malformed payload always is).
     """
-    parts = []
-    for topic, fields in schemas.REQUIRED_FIELDS.items():
-        p = parse_json("value", schemas.PAYLOADS[topic])
-        rows = envelopes.filter(F.col("topic") == F.lit(topic)).select(
-            "topic", "partition", "offset", "key", "value", F.col(file_col).alias("file_name"), p.alias("p")
-        )
-        missing = reduce(lambda a, b: a | b, [F.col(f"p.{f}").isNull() for f in fields])
-        reason = F.when(~F.coalesce(is_json_object("value"), F.lit(False)), F.lit("unparsable")).when(
-            missing, F.lit("missing_field")
-        )
-        parts.append(rows.withColumn("reason", reason).filter(F.col("reason").isNotNull()).drop("p"))
-    return reduce(DataFrame.unionByName, parts)
+    topics = list(schemas.REQUIRED_FIELDS)
+    parsed = F.struct(*[F.when(F.col("topic") == F.lit(t), parse_json("value", schemas.PAYLOADS[t])).alias(f"_p_{t}")
+                        for t in topics])
+    rows = envelopes.filter(F.col("topic").isin(*topics)).select(
+        "topic", "partition", "offset", "key", "value", F.col(file_col).alias("file_name"),
+        F.inline(F.array(parsed)),
+    )
+    missing = None
+    for t in topics:
+        lacks = reduce(lambda a, b: a | b, [F.col(f"_p_{t}.{f}").isNull() for f in schemas.REQUIRED_FIELDS[t]])
+        missing = F.when(F.col("topic") == F.lit(t), lacks) if missing is None else missing.when(
+            F.col("topic") == F.lit(t), lacks)
+    reason = F.when(missing, F.when(F.coalesce(is_json_object("value"), F.lit(False)), F.lit("missing_field"))
+                    .otherwise(F.lit("unparsable")))
+    return (
+        rows.withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select("topic", "partition", "offset", "key", "value", "file_name", "reason")
+    )
 
 
 # ---------------------------------------------------------------- registrations and visits

@@ -62,11 +62,21 @@ def gym_visits(gym_logins: DataFrame) -> DataFrame:
     )
 
 
+def decode(df: DataFrame, schema: str, *keep: str, value: str = "value") -> DataFrame:
+    """Decode JSON text into top-level columns (the schema's fields) next to the ``keep`` columns.
+
+    The payload goes through a generator (``inline`` of a one-element array),
+    so it is parsed once per row even when later filters test its fields; a
+    projection of ``from_json(...).field`` would be re-evaluated by each
+    filter that Catalyst pushes below it.  NULL or malformed text gives a row
+    of NULL fields, so no row is lost.
+    """
+    return df.select(*[F.col(c) for c in keep], F.inline(F.array(parse_json(value, schema))))
+
+
 def topic_payloads(envelopes: DataFrame, topic: str, schema: str, *keep: str) -> DataFrame:
-    """Rows of exactly one topic with the payload decoded into struct column ``p``."""
-    return envelopes.filter(F.col("topic") == F.lit(topic)).select(
-        *[F.col(c) for c in keep], parse_json("value", schema).alias("p")
-    )
+    """Rows of exactly one topic with the payload decoded into top-level columns."""
+    return decode(envelopes.filter(F.col("topic") == F.lit(topic)), schema, *keep)
 
 
 def heart_rate(envelopes: DataFrame, *, valid_only: bool = False) -> DataFrame:
@@ -75,10 +85,10 @@ def heart_rate(envelopes: DataFrame, *, valid_only: bool = False) -> DataFrame:
     Invalid readings stay unless ``valid_only``.
     """
     p = topic_payloads(envelopes, "bpm", schemas.BPM_PAYLOAD)
-    hr = F.col("p.heartrate")
+    hr = F.col("heartrate")
     out = p.filter(hr > 0).select(
-        F.col("p.device_id").alias("device_id"),
-        epoch_seconds_to_timestamp(F.col("p.time")).alias("time"),
+        F.col("device_id"),
+        epoch_seconds_to_timestamp(F.col("time")).alias("time"),
         hr.alias("heartrate"),
         hr.between(40, 220).alias("valid"),
     )
@@ -94,11 +104,11 @@ def workout_events(envelopes: DataFrame) -> DataFrame:
     """Every workout start or stop message as a typed event; repeats and replays kept."""
     p = topic_payloads(envelopes, "workout", schemas.WORKOUT_PAYLOAD)
     return p.select(
-        F.col("p.user_id").alias("user_id"),
-        F.col("p.workout_id").alias("workout_id"),
-        epoch_seconds_to_timestamp(F.col("p.timestamp")).alias("time"),
-        F.col("p.action").alias("action"),
-        F.col("p.session_id").alias("session_id"),
+        "user_id",
+        "workout_id",
+        epoch_seconds_to_timestamp(F.col("timestamp")).alias("time"),
+        "action",
+        "session_id",
     )
 
 
@@ -115,23 +125,24 @@ def profile_changes(envelopes: DataFrame) -> DataFrame:
     the address flattened, ``updated`` (payload time, fraction kept) and
     ``ts`` (the raw payload epoch, used for ordering).
     """
-    p = topic_payloads(envelopes, "user_info", schemas.PROFILE_PAYLOAD, "partition", "offset")
+    p = topic_payloads(envelopes.withColumnsRenamed({"partition": "_part", "offset": "_off"}), "user_info",
+                       schemas.PROFILE_PAYLOAD, "_part", "_off")
     return p.select(
-        F.col("partition"),
-        F.col("offset"),
-        F.col("p.user_id").alias("user_id"),
-        F.col("p.update_type").alias("update_type"),
-        F.col("p.dob").alias("dob"),
-        F.col("p.sex").alias("sex"),
-        F.col("p.gender").alias("gender"),
-        F.col("p.first_name").alias("first_name"),
-        F.col("p.last_name").alias("last_name"),
-        F.col("p.address.street_address").alias("street_address"),
-        F.col("p.address.city").alias("city"),
-        F.col("p.address.state").alias("state"),
-        F.col("p.address.zip").alias("zip"),
-        epoch_seconds_to_timestamp(F.col("p.timestamp")).alias("updated"),
-        F.col("p.timestamp").alias("ts"),
+        F.col("_part").alias("partition"),
+        F.col("_off").alias("offset"),
+        "user_id",
+        "update_type",
+        "dob",
+        "sex",
+        "gender",
+        "first_name",
+        "last_name",
+        F.col("address.street_address").alias("street_address"),
+        F.col("address.city").alias("city"),
+        F.col("address.state").alias("state"),
+        F.col("address.zip").alias("zip"),
+        epoch_seconds_to_timestamp(F.col("timestamp")).alias("updated"),
+        F.col("timestamp").alias("ts"),
     )
 
 
@@ -141,22 +152,18 @@ def unwrap_relay(relay: DataFrame) -> DataFrame:
     ``event_time`` is the inner epoch milliseconds as a timestamp.  Rows whose
     inner topic is NULL (malformed ones included) are dropped.
     """
-    inner = parse_json("value", schemas.RELAY_PAYLOAD)
-    return (
-        relay.select("key", "partition", "offset", inner.alias("r"))
-        .filter(F.col("r.topic").isNotNull())
-        .select(
-            "key",
-            "partition",
-            "offset",
-            F.col("r.topic").alias("topic"),
-            F.col("r.value").alias("value"),
-            F.col("r.timestamp").alias("timestamp"),
-            F.when(
-                F.abs(F.col("r.timestamp")) <= F.lit(_MAX_EPOCH_MILLIS),
-                F.timestamp_millis(F.col("r.timestamp")),
-            ).alias("event_time"),
-        )
+    outer = relay.select(F.col("key").alias("_key"), F.col("partition").alias("_part"),
+                         F.col("offset").alias("_off"), F.col("value").alias("_value"))
+    inner = decode(outer, schemas.RELAY_PAYLOAD, "_key", "_part", "_off", value="_value")
+    ts = F.col("timestamp")
+    return inner.filter(F.col("topic").isNotNull()).select(
+        F.col("_key").alias("key"),
+        F.col("_part").alias("partition"),
+        F.col("_off").alias("offset"),
+        "topic",
+        "value",
+        "timestamp",
+        F.when(F.abs(ts) <= F.lit(_MAX_EPOCH_MILLIS), F.timestamp_millis(ts)).alias("event_time"),
     )
 
 

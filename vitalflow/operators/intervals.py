@@ -23,6 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalflow.sources.staging import stage
+
 DEFAULT_BUCKET_SECONDS = 3600
 DEFAULT_MAX_BUCKETS = 48
 # Long intervals are exploded too while their bucket rows stay within this budget.
@@ -45,11 +47,12 @@ def _split_intervals(intervals: DataFrame, start: str, end: str, bucket_seconds:
     none, or they fit ``explode_budget``, every interval is exploded and the
     points are scanned once.  Otherwise the long ones go to an exact plain
     keyed join, broadcast when their count (a measured bound) is at most
-    ``broadcast_limit``.
+    ``broadcast_limit``.  The interval side is staged (checkpointed) first,
+    so the measurement and the join read it once computed.
     """
     s, e = F.col(start), F.col(end)
     usable = intervals.filter(s.isNotNull() & e.isNotNull() & (s <= e))
-    usable = usable.withColumns({"_b0": _bucket(s, bucket_seconds), "_b1": _bucket(e, bucket_seconds)})
+    usable = stage(usable.withColumns({"_b0": _bucket(s, bucket_seconds), "_b1": _bucket(e, bucket_seconds)}))
     span = F.col("_b1") - F.col("_b0") + 1
     is_long = span > max_buckets
     stats = usable.agg(

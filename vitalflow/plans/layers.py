@@ -2,8 +2,10 @@
 
 ``Layers`` takes the three raw feeds (as bronze tables or as snapshot tables;
 only their data columns are used) and exposes every derived table as a
-property.  Nothing is computed until a caller acts on a frame, so Catalyst sees
-each report as one plan and prunes and pushes filters down to the raw scans.
+property.  Frames are lazy, so Catalyst sees each report as one plan and prunes and
+pushes filters down to the raw scans.  The few small frames that a plan reads
+several times (users, workout events, completed workouts) are staged once in
+the checkpoint folder instead of being recomputed from the raw scans.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from vitalflow.operators import changes, clean, reports, sessions
+from vitalflow.sources.staging import stage
 
 
 @dataclass
@@ -28,9 +31,12 @@ class Layers:
     max_buckets: int = 48
     _cache: dict = field(default_factory=dict, repr=False)
 
-    def _memo(self, name, build):
+    stage_reused: bool = True
+
+    def _memo(self, name, build, reused: bool = False):
         if name not in self._cache:
-            self._cache[name] = build()
+            df = build()
+            self._cache[name] = stage(df) if reused and self.stage_reused else df
         return self._cache[name]
 
     # -- silver
@@ -38,7 +44,7 @@ class Layers:
     def users(self) -> DataFrame:
         """One cleaned registration per user."""
         return self._memo("users", lambda: changes.one_registration_per_user(
-            clean.clean_registrations(self.registrations)))
+            clean.clean_registrations(self.registrations)), reused=True)
 
     @property
     def gym_logs(self) -> DataFrame:
@@ -65,11 +71,11 @@ class Layers:
         def build():
             w = clean.workout_events(self.envelopes)
             return sessions.distinct_events(w) if self.dedup_events else w
-        return self._memo("workouts", build)
+        return self._memo("workouts", build, reused=True)
 
     @property
     def completed_workouts(self) -> DataFrame:
-        return self._memo("completed_workouts", lambda: sessions.pair_sessions(self.workouts))
+        return self._memo("completed_workouts", lambda: sessions.pair_sessions(self.workouts), reused=True)
 
     @property
     def heart_rate(self) -> DataFrame:
