@@ -88,9 +88,19 @@ def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of
     summary = reports.workout_bpm_summary(wb, completed, bins)
     refresh_table(privacy.tag_columns(summary, "workout_bpm_summary"), t("workout_bpm_summary"), fmt=fmt)
     publish_view(spark, t("gym_summary"), reports.gym_summary_view_sql(database))
+    quarantine_rejects(spark, env, t(QUARANTINE_TABLE), fmt=fmt)
     return audit.table_counts(spark, SILVER_GOLD_OBJECTS, database).select("table_name", "row_count")
 
 
+QUARANTINE_TABLE = "payload_rejects"
+
+
+def quarantine_rejects(spark: SparkSession, envelopes: DataFrame, table: str, *, fmt: str = "parquet") -> DataFrame:
+    """Write the raw messages whose payload is unusable, with the reason, to a quarantine table."""
+    named = envelopes.withColumn("file_name", F.regexp_extract(F.col("source_file"), r"([^/]*)$", 1))
+    return refresh_table(audit.payload_rejects(named), table, fmt=fmt)
+
+
 def run(spark: SparkSession, landing: str, catalog: str, env: str, *, location: str | None = None,
         as_of=None) -> DataFrame:
     """Both scheduled stages for one catalog and environment: bronze load, then silver and gold."""
