@@ -4,7 +4,9 @@ A plain ``join(on=key, condition=start <= t <= end)`` sends every point and
 every interval of a key to one task and compares all pairs there.  Here each
 interval is cut into the fixed time buckets it overlaps and each point falls in
 exactly one bucket, so the join key is ``(key, bucket)``: a hot key's rows
-spread over as many tasks as it has active buckets, and the exact range test
+spread over as many tasks as it has active buckets (15-minute buckets by
+default: a hot device's readings split into about a hundred keys a day, while
+a session of a few hours explodes into a dozen rows on the small side), and the exact range test
 still decides every match.  A point meets an interval in exactly one shared
 bucket, so no pair is produced twice.
 
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 
 from vitalflow.sources.staging import stage
 
-DEFAULT_BUCKET_SECONDS = 3600
-DEFAULT_MAX_BUCKETS = 48
+DEFAULT_BUCKET_SECONDS = 900
+DEFAULT_MAX_BUCKETS = 192
 # Long intervals are exploded too while their bucket rows stay within this budget.
 DEFAULT_EXPLODE_BUDGET = 10_000_000
 # Above the budget, the long intervals are broadcast to the exact plain join when at most this many.

@@ -75,8 +75,8 @@ def gym_report(matches: DataFrame, *, scale: int = 0, ordered: bool = True) -> D
     return out.orderBy(*GYM_ORDER) if ordered else out
 
 
-def gym_summary_view_sql(database: str, *, scale: int = 0, bucket_seconds: int = 3600,
-                         max_buckets: int = 48) -> str:
+def gym_summary_view_sql(database: str, *, scale: int = 0, bucket_seconds: int = 900,
+                         max_buckets: int = 192) -> str:
     """SELECT text of the gym report over the stored ``users``, ``completed_workouts`` and ``gym_logs``.
 
     Published as a view, it is recomputed on every read.  It states the same

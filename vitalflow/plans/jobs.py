@@ -138,7 +138,7 @@ def delivery_counts(registrations: DataFrame, gym_logins: DataFrame, envelopes:
 
 def refresh_incremental(spark: SparkSession, landing: str, database: str, checkpoints: str, *,
                         as_of=None, max_files_per_trigger: int = 1000, fmt: str = "parquet",
-                        location: str | None = None) -> DataFrame:
+                        location: str | None = None, max_file_age: str = "7d") -> DataFrame:
     """One incremental run: ingest new files, stream new users in, rebuild the rest.
 
     Each feed's file stream appends only files it has not seen (tracked by its
@@ -155,7 +155,7 @@ def refresh_incremental(spark: SparkSession, landing: str, database: str, checkp
     root = checkpoints.rstrip("/")
     for feed, (table, _) in FEED_TABLES.items():
         drain(ingest_feed(spark, feed, landing, qualified(database, table), f"{root}/{feed}",
-                          max_files_per_trigger=max_files_per_trigger, fmt=fmt))
+                          max_files_per_trigger=max_files_per_trigger, fmt=fmt, max_file_age=max_file_age))
     drain(run_users_cdc(spark, qualified(database, "registered_users_bz"), qualified(database, "users"),
                         f"{root}/users"))
     return build_silver_gold(spark, database, landing, as_of=as_of, fmt=fmt, users_table_ready=True)

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from vitalflow.operators import changes, clean, reports, sessions
+from vitalflow.operators.intervals import DEFAULT_BUCKET_SECONDS, DEFAULT_MAX_BUCKETS
 from vitalflow.sources.staging import stage
 
 
@@ -27,8 +28,8 @@ class Layers:
     dedup_events: bool = False
     valid_only: bool = False
     normalize_mac: bool = False
-    bucket_seconds: int = 3600
-    max_buckets: int = 48
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+    max_buckets: int = DEFAULT_MAX_BUCKETS
     _cache: dict = field(default_factory=dict, repr=False)
 
     stage_reused: bool = True

@@ -83,13 +83,18 @@ def list_landing(spark: SparkSession, landing: str, prefix: str = "landing/") ->
 # Streaming counterparts: the same schemas and globs over a file stream.
 
 
-def stream_feed(spark: SparkSession, feed: str, landing: str, max_files_per_trigger: int = 1000) -> DataFrame:
+def stream_feed(spark: SparkSession, feed: str, landing: str, max_files_per_trigger: int = 1000,
+                max_file_age: str = "7d") -> DataFrame:
     """A streaming frame of one landing feed ('registrations', 'gym_logins' or 'envelopes').
 
     Each file is read once, at most ``max_files_per_trigger`` files per
     micro-batch; rows carry the same columns and lineage as the batch readers.
+    After the first micro-batch, a file whose modification time is more than
+    ``max_file_age`` older than the newest file seen is ignored; raise it when
+    files can arrive with old modification times (copies that preserve them).
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = (spark.readStream.option("maxFilesPerTrigger", int(max_files_per_trigger))
+              .option("maxFileAge", max_file_age))
     if feed == "registrations":
         return with_lineage(_csv(reader, schemas.REGISTRATION_FEED, REGISTRATIONS_GLOB).csv(landing))
     if feed == "gym_logins":
