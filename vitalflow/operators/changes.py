@@ -15,6 +15,24 @@ from pyspark.sql import functions as F
 from vitalflow.operators.clean import PROFILE_COLUMNS
 
 
+def dedup_by_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per ``keys`` (NULL keys form a group): the row smallest by ``order``, NULLs last.
+
+    Whole rows survive (all values from one input row).  Ties on ``order``
+    fall to the remaining columns, so the result does not depend on input
+    order.  Computed as a partial aggregate of a struct.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    fields = []
+    for i, c in enumerate(order):
+        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"o{i}")]
+    fields += [F.col(c).alias(f"r_{c}") for c in rest]
+    picked = df.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("s"))
+    out = {c: F.col(f"s.o{i}") for i, c in enumerate(order)}
+    out.update({c: F.col(f"s.r_{c}") for c in rest})
+    return picked.select(*keys, *[out[c].alias(c) for c in df.columns if c not in keys]).select(*df.columns)
+
+
 def one_registration_per_user(users: DataFrame) -> DataFrame:
     """Keep one cleaned registration per ``user_id`` (NULL ids form one group).
 
@@ -22,18 +40,8 @@ def one_registration_per_user(users: DataFrame) -> DataFrame:
     lowest device id, then the smallest MAC, NULLs last in each.  All four
     values come from the same input row.
     """
-    ts, dev, mac = F.col("registration_timestamp"), F.col("device_id"), F.col("mac_address")
-    pick = F.min(F.struct(
-        ts.isNull().alias("a"), ts.alias("ts"),
-        dev.isNull().alias("b"), dev.alias("dev"),
-        mac.isNull().alias("c"), mac.alias("mac"),
-    )).alias("s")
-    return users.groupBy("user_id").agg(pick).select(
-        "user_id",
-        F.col("s.dev").alias("device_id"),
-        F.col("s.mac").alias("mac_address"),
-        F.col("s.ts").alias("registration_timestamp"),
-    )
+    cols = ["user_id", "device_id", "mac_address", "registration_timestamp"]
+    return dedup_by_key(users.select(*cols), ["user_id"], ["registration_timestamp", "device_id", "mac_address"])
 
 
 def latest_events(events: DataFrame, key: str, order: list[str], payload: list[str]) -> DataFrame:
