@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitalflow import schemas
 from vitalflow.functions import is_json_object, parse_json, utc_date, utc_date_of_seconds, week_part
+from vitalflow.sources.staging import stage
 
 # ---------------------------------------------------------------- table counts
 
@@ -106,26 +107,33 @@ def assert_expected(results: DataFrame) -> None:
 def join_match_counts(workout_bpm: DataFrame, sessions: DataFrame, bins: DataFrame) -> DataFrame:
     """Rows surviving each link of the heart-rate report's joins.
 
-    Pair counts are computed from per-key counts (sum of products), so a key
-    with many rows on both sides never materialises its pairs.
+    ``workout_bpm`` is reduced once to per-session-key counts (staged, small);
+    its row count and both pair counts come from those, and pair counts are
+    sums of per-key products, so a key with many rows on both sides never
+    materialises its pairs.  Keys compare as bigint; NULL keys never match.
     """
-    key = [F.col(c).cast("long").alias(c) for c in ("user_id", "workout_id", "session_id")]
-    b_keys = workout_bpm.select(*key).groupBy("user_id", "workout_id", "session_id").agg(F.count(F.lit(1)).alias("n"))
-    s_keys = sessions.select(*key).groupBy("user_id", "workout_id", "session_id").agg(F.count(F.lit(1)).alias("m"))
-    bx = b_keys.join(s_keys, ["user_id", "workout_id", "session_id"]).agg(F.sum(F.col("n") * F.col("m")).alias("row_count"))
-    b_users = workout_bpm.select(F.col("user_id").cast("long").alias("u")).groupBy("u").agg(F.count(F.lit(1)).alias("n"))
+    keys = ("user_id", "workout_id", "session_id")
+    as_long = [F.col(c).cast("long").alias(c) for c in keys]
+    b_keys = stage(workout_bpm.select(*as_long).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    s_keys = sessions.select(*as_long).groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
+    bx = b_keys.join(s_keys, list(keys)).agg(F.sum(F.col("n") * F.col("m")).alias("row_count"))
+    b_users = b_keys.groupBy(F.col("user_id").alias("u")).agg(F.sum("n").alias("n"))
     u_users = bins.select(F.col("user_id").cast("long").alias("u")).groupBy("u").agg(F.count(F.lit(1)).alias("m"))
     bu = b_users.join(u_users, "u").agg(F.sum(F.col("n") * F.col("m")).alias("row_count"))
 
-    def count(df, stage):
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage).alias("stage"), "row_count")
+    def count(df, stage_name):
+        return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(stage_name).alias("stage"), "row_count")
 
-    def total(df, stage):
-        return df.select(F.lit(stage).alias("stage"), F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
+    def total(df, stage_name):
+        return df.select(F.lit(stage_name).alias("stage"),
+                         F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"))
 
     return reduce(DataFrame.unionByName, [
-        count(workout_bpm, "workout_bpm"), count(sessions, "completed_workouts"), count(bins, "user_bins"),
-        total(bx, "bpm_x_workouts"), total(bu, "bpm_x_user_bins"),
+        total(b_keys.agg(F.sum("n").alias("row_count")), "workout_bpm"),
+        count(sessions, "completed_workouts"),
+        count(bins, "user_bins"),
+        total(bx, "bpm_x_workouts"),
+        total(bu, "bpm_x_user_bins"),
     ])
 
 

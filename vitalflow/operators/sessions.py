@@ -97,20 +97,24 @@ def readings_outside_workouts(readings: DataFrame, users: DataFrame, sessions: D
 
     'unknown_device' when no users row holds the device (NULL devices
     included); otherwise 'outside_sessions' when no session of any owner of the
-    device contains the reading's time.
+    device contains the reading's time.  The readings are scanned once: the
+    bucketed anti-join keeps those in no session (a reading of an unknown
+    device is in none), and only those are then looked up among the known
+    devices.
     """
     r = readings.select("device_id", "time", "heartrate")
-    devs = users.select(F.col("device_id").alias("_udev")).filter(F.col("_udev").isNotNull()).distinct()
-    unknown = r.join(devs, r["device_id"] == devs["_udev"], "left_anti").withColumn("reason", F.lit("unknown_device"))
-    known = r.join(devs, r["device_id"] == devs["_udev"], "left_semi")
     dev_sessions = sessions_with_device(sessions, users).select(
         F.col("device_id").alias("_sdev"), "start_time", "end_time"
     )
     outside = points_outside_intervals(
-        known, dev_sessions, [("device_id", "_sdev")], "time", "start_time", "end_time",
+        r, dev_sessions, [("device_id", "_sdev")], "time", "start_time", "end_time",
         bucket_seconds=bucket_seconds, max_buckets=max_buckets,
-    ).withColumn("reason", F.lit("outside_sessions"))
-    return unknown.unionByName(outside)
+    )
+    devs = (users.select(F.col("device_id").alias("_udev")).filter(F.col("_udev").isNotNull()).distinct()
+            .withColumn("_known", F.lit(True)))
+    flagged = outside.join(devs, outside["device_id"] == devs["_udev"], "left")
+    reason = F.when(F.col("_known").isNull(), F.lit("unknown_device")).otherwise(F.lit("outside_sessions"))
+    return flagged.select("device_id", "time", "heartrate", reason.alias("reason"))
 
 
 def workouts_in_visits(visits: DataFrame, sessions: DataFrame, users: DataFrame, *,
