@@ -1,7 +1,7 @@
 """Data-quality audits and feed monitors, all returned as DataFrames.
 
 Each audit is one or a few aggregations; none collects table rows to the
-driver.  Only the small per-check results are ever read back, by the job that
+Spark driver.  Only the small per-check results are ever read back, by the job that
 decides to fail.
 """
 

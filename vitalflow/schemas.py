@@ -38,7 +38,7 @@ REQUIRED_FIELDS = {
 }
 PAYLOADS = {"bpm": BPM_PAYLOAD, "workout": WORKOUT_PAYLOAD, "user_info": PROFILE_PAYLOAD}
 
-# Tables written by the jobs (written schemas are the contract).
+# Tables written by the jobs, with the columns as written.
 TABLES = {
     "registered_users_bz": REGISTRATION_FEED + ", load_time timestamp, source_file string",
     "gym_logins_bz": GYM_LOGIN_FEED + ", load_time timestamp, source_file string",
