@@ -71,3 +71,15 @@ def test_bronze_and_snapshot_paths_agree(spark, tmp_path, database):
                src.read_envelopes(spark, str(landing)))
     for name in ("users", "user_profile", "completed_workouts", "workout_bpm", "workout_bpm_summary"):
         assert support.rows_of_spark(getattr(a, name)) == support.rows_of_spark(getattr(b, name)), name
+
+
+def test_command_line_runs_both_stages(spark, tmp_path, capsys):
+    from vitalflow.__main__ import main
+
+    landing = tmp_path / "landing_cli"
+    landing.mkdir()
+    lf.write_all(str(landing))
+    rc = main(["run", "--landing", str(landing), "--catalog", "cli", "--env", f"t{os.getpid()}",
+               "--location", str(tmp_path / "cli_db")])
+    out = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert rc == 0 and out["workout_bpm_summary"] == "1" and out["users"] == "4"
