@@ -4,11 +4,12 @@ A plain ``join(on=key, condition=start <= t <= end)`` sends every point and
 every interval of a key to one task and compares all pairs there.  Here each
 interval is cut into the fixed time buckets it overlaps and each point falls in
 exactly one bucket, so the join key is ``(key, bucket)``: a hot key's rows
-spread over as many tasks as it has active buckets (15-minute buckets by
-default: a hot device's readings split into about a hundred keys a day, while
-a session of a few hours explodes into a dozen rows on the small side), and the exact range test
-still decides every match.  A point meets an interval in exactly one shared
-bucket, so no pair is produced twice.
+spread over as many tasks as it has active buckets, and the exact range test
+still decides every match.  With the default 15-minute buckets a hot device's
+readings split into about a hundred keys a day, while a session of a few
+hours explodes into a dozen rows on the small side.  Bucketing is monotonic in
+time, so a point inside an interval always shares one of its buckets, and
+since a point has a single bucket no pair is produced twice.
 
 Intervals spanning more than ``max_buckets`` buckets would multiply rows.  A
 small aggregate over the interval side measures them first: if they are few
