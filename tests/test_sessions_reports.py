@@ -104,3 +104,27 @@ def test_workout_bpm_summary_cases(spark):
     assert (out[1].min_bpm, out[1].avg_bpm, out[1].max_bpm, out[1].num_recordings) == (120.0, 140.0, 155.0, 3)
     assert (out[2].min_bpm, out[2].max_bpm, out[2].num_recordings) == (100.0, 110.0, 4)  # session listed twice
     assert out[2].avg_bpm == pytest.approx(105.0)
+
+
+def test_repeated_start_quadruples_counts_unless_deduplicated(spark):
+    from vitalflow.plans.layers import Layers
+
+    # Made-up feeds for the test: one user, one session whose start message is delivered twice.
+    regs = spark.createDataFrame([("1", 100, "aa", "1700000000")],
+                                 "user_id string, device_id long, mac_address string, registration_timestamp string")
+    gym = spark.createDataFrame([], "mac_address string, gym long, login string, logout string")
+    start = '{"user_id":1,"workout_id":1,"timestamp":1764590400.0,"action":"start","session_id":1}'
+    stop = '{"user_id":1,"workout_id":1,"timestamp":1764594000.0,"action":"stop","session_id":1}'
+    prof = ('{"user_id":1,"update_type":"new","timestamp":1.0,"dob":"01/01/1990","gender":"f",'
+            '"address":{"city":"c","state":"s"}}')
+    env = spark.createDataFrame(
+        [("1", start, "workout", 0, 0, 1), ("1", start, "workout", 0, 0, 1), ("1", stop, "workout", 0, 1, 1),
+         ("1", prof, "user_info", 0, 2, 1)]
+        + [("100", '{"device_id":100,"time":%d,"heartrate":%d.0}' % (1764590400 + 60 * i, 90 + i), "bpm", 1, i, 1)
+           for i in range(3)],
+        "key string, value string, topic string, partition long, offset long, timestamp long",
+    )
+    plain = Layers(regs, gym, env, as_of="2026-01-01").workout_bpm_summary.first()
+    dedup = Layers(regs, gym, env, as_of="2026-01-01", dedup_events=True).workout_bpm_summary.first()
+    assert plain.num_recordings == 12 and dedup.num_recordings == 3
+    assert (plain.min_bpm, plain.max_bpm, plain.avg_bpm) == (dedup.min_bpm, dedup.max_bpm, dedup.avg_bpm) == (90.0, 92.0, 91.0)
