@@ -82,3 +82,4 @@ def test_insert_new_keys_never_updates_and_replay_adds_nothing(spark):
     assert changes.insert_new_keys(merged, batch, "user_id").count() == 0
     assert sorted(merged.collect()) == [(1, "old"), (2, "b")]
     assert merged.filter(F.col("user_id") == 1).first().v == "old"
+    assert changes.insert_new_keys(target, batch, "user_id", broadcast_batch_keys=True).collect() == [(2, "b")]

@@ -9,7 +9,7 @@ from vitalflow.plans import jobs
 from vitalflow.sources import landing as src
 from vitalflow.streaming.common import drain
 from vitalflow.streaming.ingest import ingest_feed
-from vitalflow.streaming.profiles import current_profiles, run_profile_state
+from vitalflow.streaming.profiles import current_profiles, publish_current_profiles, run_profile_state, snapshot_profiles
 from vitalflow.streaming.silver import stream_gym_logs, stream_heart_rate, stream_workouts
 from vitalflow.streaming.users_cdc import run_users_cdc
 from vitalflow.sources.tables import read_table
@@ -95,6 +95,10 @@ def test_profile_state_ignores_late_older_events(spark, delivered):
     want = changes.apply_changes(clean.profile_changes(src.read_envelopes(spark, full)))
     assert support.rows_of_spark(got) == support.rows_of_spark(want)
     assert sorted(r.last_name for r in got.collect()) == ["Bee", "Second"]
+    publish_current_profiles(spark, f"{database}.user_profile_live", changes_table)
+    assert support.rows_of_spark(spark.table(f"{database}.user_profile_live")) == support.rows_of_spark(want)
+    snap = snapshot_profiles(spark, changes_table, f"{database}.user_profile")
+    assert support.rows_of_spark(snap) == support.rows_of_spark(want)
 
 
 def test_refresh_incremental_runs_and_reruns(spark, tmp_path, database):

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vitalflow.operators.changes import insert_new_keys
+from vitalflow.sources.staging import stage
 
 
 def database_name(catalog: str, env: str) -> str:
@@ -63,19 +64,29 @@ def append_table(df: DataFrame, name: str, *, fmt: str = "parquet", partition_by
     df.sparkSession.catalog.refreshTable(name)
 
 
-def insert_new(spark: SparkSession, batch: DataFrame, table: str, key: str, *, fmt: str = "parquet") -> None:
+# Batches with at most this many keys are merged by broadcasting their keys (a measured bound).
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
+def insert_new(spark: SparkSession, batch: DataFrame, table: str, key: str, *, fmt: str = "parquet",
+               broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT) -> None:
     """Insert-only merge: append the batch rows whose ``key`` the table lacks.
 
     The batch must hold one row per key.  Known keys are never updated or
     deleted, and merging the same batch again appends nothing.  Safe for one
     writer at a time; the anti-join reads the table's files as listed before
-    the append starts.
+    the append starts.  The batch is staged and its keys counted: a small
+    batch probes the table's key column through a broadcast instead of
+    shuffling the whole table.
     """
     if not spark.catalog.tableExists(table):
         batch.filter(batch[key].isNotNull()).write.mode("overwrite").format(fmt).saveAsTable(table)
     else:
         spark.catalog.refreshTable(table)
-        insert_new_keys(spark.table(table), batch, key).write.mode("append").format(fmt).saveAsTable(table)
+        staged = stage(batch)
+        small = staged.count() <= broadcast_keys_limit
+        new_rows = insert_new_keys(spark.table(table), staged, key, broadcast_batch_keys=small)
+        new_rows.write.mode("append").format(fmt).saveAsTable(table)
     spark.catalog.refreshTable(table)
 
 
