@@ -7,6 +7,7 @@ decides to fail.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -151,8 +152,6 @@ FEED_GLOBS = (
 
 def glob_regex(glob: str) -> str:
     """Anchored regular expression for a file-name glob using only '*'."""
-    import re
-
     return "^" + ".*".join(re.escape(p) for p in glob.split("*")) + "$"
 
 

@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from vitalflow.operators import audit, changes, clean, privacy, reports, sessions
 from vitalflow.sources import landing as src
-from vitalflow.sources.tables import ensure_database, publish_view, qualified, read_table, refresh_table
+from vitalflow.sources.tables import (
+    database_name,
+    ensure_database,
+    publish_view,
+    qualified,
+    read_table,
+    refresh_table,
+)
+from vitalflow.streaming.common import drain
+from vitalflow.streaming.ingest import FEED_TABLES, ingest_feed
+from vitalflow.streaming.users_cdc import run_users_cdc
 
 log = logging.getLogger(__name__)
 
@@ -104,8 +114,6 @@ def quarantine_rejects(spark: SparkSession, envelopes: DataFrame, table: str, *,
 def run(spark: SparkSession, landing: str, catalog: str, env: str, *, location: str | None = None,
         as_of=None) -> DataFrame:
     """Both scheduled stages for one catalog and environment: bronze load, then silver and gold."""
-    from vitalflow.sources.tables import database_name
-
     db = database_name(catalog, env)
     load_bronze(spark, landing, db, location=location)
     return build_silver_gold(spark, db, landing, as_of=as_of)
@@ -147,10 +155,6 @@ def refresh_incremental(spark: SparkSession, landing: str, database: str, checkp
     reports are rebuilt from the raw tables.  A run that finds no new file
     changes no count.  Returns (table_name, row_count) for every object.
     """
-    from vitalflow.streaming.common import drain
-    from vitalflow.streaming.ingest import FEED_TABLES, ingest_feed
-    from vitalflow.streaming.users_cdc import run_users_cdc
-
     ensure_database(spark, database, location)
     root = checkpoints.rstrip("/")
     for feed, (table, _) in FEED_TABLES.items():
