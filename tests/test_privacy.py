@@ -19,6 +19,8 @@ def test_tags_persist_in_stored_schema(spark, database):
     assert meta["user_id"] == {}
     tags = privacy.column_tags(spark, {"users": stored}).collect()
     assert [(t.table_name, t.column_name, t.data_class) for t in tags] == [("users", "mac_address", "device_identifier")]
+    counted = privacy.column_tags(spark, {"users": stored}, with_counts=True).collect()
+    assert [(t.column_name, t.non_null_values) for t in counted] == [("mac_address", 1)]
 
 
 def test_profile_tags_cover_nine_columns():

@@ -78,17 +78,39 @@ def tag_columns(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def column_tags(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """List the tags carried by the given frames' schemas as (table, column, pii, sensitivity, data_class)."""
-    rows = []
+def column_tags(spark: SparkSession, tables: dict[str, DataFrame], *, with_counts: bool = False) -> DataFrame:
+    """List the tags carried by the frames' schemas: (table, column, pii, sensitivity, data_class).
+
+    With ``with_counts`` each row also gets ``non_null_values``, how many
+    personal values the column holds (one aggregation per table).
+    """
+    meta_schema = "table_name string, column_name string, pii boolean, sensitivity string, data_class string"
+    parts = []
     for table, df in tables.items():
+        rows = []
         for f in df.schema.fields:
             m = f.metadata or {}
             if "data_class" in m:
                 rows.append((table, f.name, bool(m.get("pii")), m.get("sensitivity"), m.get("data_class")))
-    return spark.createDataFrame(
-        rows, "table_name string, column_name string, pii boolean, sensitivity string, data_class string"
-    )
+        if not rows:
+            continue
+        meta = spark.createDataFrame(rows, meta_schema)
+        if with_counts:
+            counts = df.agg(*[F.count(F.col(f"`{r[1]}`")).alias(r[1]) for r in rows])
+            stacked = counts.selectExpr(
+                f"stack({len(rows)}, " + ", ".join(f"'{r[1]}', `{r[1]}`" for r in rows)
+                + ") as (column_name, non_null_values)"
+            )
+            meta = meta.join(stacked, "column_name").select(
+                "table_name", "column_name", "pii", "sensitivity", "data_class", "non_null_values")
+        parts.append(meta)
+    if not parts:
+        extra = ", non_null_values bigint" if with_counts else ""
+        return spark.createDataFrame([], meta_schema + extra)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def register_mask_function(spark: SparkSession, reader_groups=(), name: str = "mask_mac_address") -> None:
