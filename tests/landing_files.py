@@ -81,5 +81,5 @@ def files() -> dict[str, str]:
 
 def write_all(folder: str, names=None) -> None:
     content = files()
-    for name in names or content:
+    for name in content if names is None else names:
         _write(os.path.join(folder, name), content[name])

@@ -106,8 +106,9 @@ def test_refresh_incremental_runs_and_reruns(spark, tmp_path, database):
     arrive.mkdir()
     ck = str(tmp_path / "ck_refresh")
     results = []
-    for wave in (FIRST, SECOND, []):
+    for wave in ([], FIRST, SECOND, []):
         lf.write_all(str(arrive), wave)
         results.append({r.table_name: r.row_count for r in jobs.refresh_incremental(spark, str(arrive), database, ck).collect()})
-    assert results[1] == results[2]                          # a run with no new file changes nothing
-    assert results[2]["users"] == 3 and results[2]["workout_bpm"] == 31 and results[2]["user_profile"] == 2
+    assert results[0]["users"] == 0 and results[0]["workout_bpm_summary"] == 0   # nothing landed yet
+    assert results[2] == results[3]                          # a run with no new file changes nothing
+    assert results[3]["users"] == 3 and results[3]["workout_bpm"] == 31 and results[3]["user_profile"] == 2

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from vitalflow.operators import audit, changes, clean, privacy, reports, sessions
 from vitalflow.sources import landing as src
+from vitalflow.schemas import TABLES
 from vitalflow.sources.tables import (
     database_name,
     ensure_database,
+    ensure_table,
     publish_view,
     qualified,
     read_table,
@@ -105,6 +107,15 @@ def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of
 QUARANTINE_TABLE = "payload_rejects"
 
 
+def _table_ddl(table: str, partition_by=None) -> str:
+    """Column list of a table with its partition columns moved last, as the stored layout has them."""
+    cols = [c.strip() for c in TABLES[table].split(",")]
+    if partition_by:
+        cols = [c for c in cols if c.split()[0] not in partition_by] + [
+            c for p in partition_by for c in cols if c.split()[0] == p]
+    return ", ".join(f"`{c.split()[0]}` {' '.join(c.split()[1:])}" for c in cols)
+
+
 def quarantine_rejects(spark: SparkSession, envelopes: DataFrame, table: str, *, fmt: str = "parquet") -> DataFrame:
     """Write the raw messages whose payload is unusable, with the reason, to a quarantine table."""
     named = envelopes.withColumn("file_name", F.regexp_extract(F.col("source_file"), r"([^/]*)$", 1))
@@ -157,6 +168,9 @@ def refresh_incremental(spark: SparkSession, landing: str, database: str, checkp
     """
     ensure_database(spark, database, location)
     root = checkpoints.rstrip("/")
+    for table in (*BRONZE_TABLES, "users"):
+        parts = ENVELOPE_PARTITIONING if table == "kafka_multiplex_bz" else None
+        ensure_table(spark, qualified(database, table), _table_ddl(table, parts), fmt=fmt, partition_by=parts)
     for feed, (table, _) in FEED_TABLES.items():
         drain(ingest_feed(spark, feed, landing, qualified(database, table), f"{root}/{feed}",
                           max_files_per_trigger=max_files_per_trigger, fmt=fmt, max_file_age=max_file_age))

@@ -29,6 +29,14 @@ def qualified(database: str | None, name: str) -> str:
     return f"{database}.{name}" if database else name
 
 
+def ensure_table(spark: SparkSession, name: str, schema: str, *, fmt: str = "parquet", partition_by=None) -> None:
+    """Create an empty table with this schema (and partition columns, listed last) if it does not exist."""
+    if spark.catalog.tableExists(name):
+        return
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {fmt}{parts}")
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A stored table as of now.
 
