@@ -1,9 +1,9 @@
 """Command-line entry point for the scheduled jobs.
 
-    spark-submit -m vitalflow bronze  --landing PATH --catalog NAME --env NAME
-    spark-submit -m vitalflow silver  --landing PATH --catalog NAME --env NAME [--as-of YYYY-MM-DD]
-    spark-submit -m vitalflow run     --landing PATH --catalog NAME --env NAME
-    spark-submit -m vitalflow refresh --landing PATH --catalog NAME --env NAME --checkpoints PATH
+    spark-submit --py-files vitalflow.zip vitalflow/__main__.py bronze  --landing PATH --catalog NAME --env NAME
+    spark-submit --py-files vitalflow.zip vitalflow/__main__.py silver  --landing PATH --catalog NAME --env NAME [--as-of YYYY-MM-DD]
+    spark-submit --py-files vitalflow.zip vitalflow/__main__.py run     --landing PATH --catalog NAME --env NAME
+    spark-submit --py-files vitalflow.zip vitalflow/__main__.py refresh --landing PATH --catalog NAME --env NAME --checkpoints PATH
 
 ``python -m vitalflow ...`` works the same with a local session.  Each command
 prints the row count of every object it wrote and exits non-zero on failure,
