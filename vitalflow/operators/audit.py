@@ -305,6 +305,18 @@ def payload_rejects(envelopes: DataFrame, file_col: str = "file_name") -> DataFr
     )
 
 
+def quarantine_counts(rejects: DataFrame) -> DataFrame:
+    """Quarantined messages per (topic, reason, file_name): how many, and how many distinct messages.
+
+    Grouping by the landing file shows which deliveries carried bad payloads;
+    ``distinct_messages`` separates replayed copies from new bad messages.
+    """
+    return rejects.groupBy("topic", "reason", "file_name").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("partition", "offset").alias("distinct_messages"),
+    )
+
+
 # ---------------------------------------------------------------- registrations and visits
 
 

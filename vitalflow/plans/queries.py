@@ -184,6 +184,11 @@ def payload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return audit.payload_rejects(read_feed(spark, folder, "envelopes"))
 
 
+def quarantine_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined heart-rate, workout and profile messages per topic, reason and landing file."""
+    return audit.quarantine_counts(audit.payload_rejects(read_feed(spark, folder, "envelopes")))
+
+
 def replayed_envelopes(spark: SparkSession, folder: str) -> DataFrame:
     """Messages delivered more than once, with copy and file counts."""
     return audit.replayed_envelopes(read_feed(spark, folder, "envelopes"))

@@ -313,6 +313,10 @@ UNION ALL
 {_rejects('user_info', [_int('user_id', 'INTEGER'), _str('update_type'), _dbl('timestamp')])}
 ) WHERE reason IS NOT NULL
 """
+QUARANTINE_COUNTS = f"""
+SELECT topic, reason, file_name, count(*) AS messages, count(DISTINCT row("partition", "offset")) AS distinct_messages
+FROM ({PAYLOAD_REJECTS}) GROUP BY topic, reason, file_name
+"""
 LATE_ENVELOPES = """
 SELECT e.topic, e."partition", e."offset", e.key, e."timestamp", e.file_name,
        make_timestamp(epoch_us(f.modified)) AS delivered,
@@ -381,6 +385,7 @@ REFERENCE_SQL = {
     "replayed_envelopes": REPLAYED_ENVELOPES,
     "envelope_daily_counts": ENVELOPE_DAILY_COUNTS,
     "payload_rejects": PAYLOAD_REJECTS,
+    "quarantine_counts": QUARANTINE_COUNTS,
     "late_envelopes": LATE_ENVELOPES,
     "landing_census": LANDING_CENSUS,
     "join_match_counts": JOIN_MATCH_COUNTS,
