@@ -83,3 +83,16 @@ def test_command_line_runs_both_stages(spark, tmp_path, capsys):
                "--location", str(tmp_path / "cli_db")])
     out = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
     assert rc == 0 and out["workout_bpm_summary"] == "1" and out["users"] == "4"
+
+
+def test_gym_view_sql_equals_report_on_odd_rows(spark, database):
+    """The published view's SQL equals the DataFrame report over stored tables built from the odd rows."""
+    from vitalflow.plans import queries
+    from vitalflow.sources.tables import refresh_table
+
+    lay = queries.layers(spark, support.data_dir("odd"))
+    for name in ("users", "completed_workouts", "gym_logs"):
+        refresh_table(getattr(lay, name), f"{database}.{name}")
+    for scale in (0, 2):
+        view = spark.sql(reports.gym_summary_view_sql(database, scale=scale, max_buckets=4))
+        assert support.rows_of_spark(view) == support.rows_of_spark(lay.gym_summary(scale=scale))
