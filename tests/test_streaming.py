@@ -112,3 +112,21 @@ def test_refresh_incremental_runs_and_reruns(spark, tmp_path, database):
     assert results[0]["users"] == 0 and results[0]["workout_bpm_summary"] == 0   # nothing landed yet
     assert results[2] == results[3]                          # a run with no new file changes nothing
     assert results[3]["users"] == 3 and results[3]["workout_bpm"] == 31 and results[3]["user_profile"] == 2
+
+
+def test_refresh_with_streamed_silver_equals_full_rebuild(spark, tmp_path, database):
+    arrive = tmp_path / "arrive3"
+    arrive.mkdir()
+    ck = str(tmp_path / "ck_streamed")
+    results = []
+    for wave in ([], FIRST, SECOND, []):
+        lf.write_all(str(arrive), wave)
+        out = jobs.refresh_incremental(spark, str(arrive), database, ck, streamed_silver=True)
+        results.append({r.table_name: r.row_count for r in out.collect()})
+    assert results[0]["heart_rate"] == 0 and results[0]["users"] == 0
+    assert results[2] == results[3]
+    assert results[3] == {"users": 3, "gym_logs": 3, "user_profile": 2, "user_bins": 2, "workouts": 2,
+                          "completed_workouts": 1, "heart_rate": 41, "workout_bpm": 31, "date_lookup": 1,
+                          "workout_bpm_summary": 1, "gym_summary": 1}
+    full = {r.table_name: r.row_count for r in jobs.build_silver_gold(spark, database, str(arrive)).collect()}
+    assert {k: v for k, v in full.items() if k != "users"} == {k: v for k, v in results[3].items() if k != "users"}

@@ -27,6 +27,8 @@ def parse(argv=None) -> argparse.Namespace:
     p.add_argument("--location", default=None, help="storage location for a new database")
     p.add_argument("--checkpoints", default=None, help="checkpoint folder for the incremental run")
     p.add_argument("--as-of", default=None, help="reference date for ages (default: today, UTC)")
+    p.add_argument("--streamed-silver", action="store_true",
+                   help="refresh: keep row-wise silver tables and profiles by their streams")
     return p.parse_args(argv)
 
 
@@ -47,7 +49,7 @@ def main(argv=None) -> int:
         if not args.checkpoints:
             raise SystemExit("--checkpoints is required for refresh")
         out = jobs.refresh_incremental(spark, args.landing, db, args.checkpoints, as_of=args.as_of,
-                                       location=args.location)
+                                       location=args.location, streamed_silver=args.streamed_silver)
     for row in out.collect():
         print(f"{row.table_name}\t{row.row_count}")
     return 0

@@ -27,6 +27,8 @@ from vitalflow.sources.tables import (
 )
 from vitalflow.streaming.common import drain
 from vitalflow.streaming.ingest import FEED_TABLES, ingest_feed
+from vitalflow.streaming.profiles import run_profile_state, snapshot_profiles
+from vitalflow.streaming.silver import stream_gym_logs, stream_heart_rate, stream_workouts
 from vitalflow.streaming.users_cdc import run_users_cdc
 
 log = logging.getLogger(__name__)
@@ -64,13 +66,15 @@ def load_bronze(spark: SparkSession, landing: str, database: str, *, fmt: str =
 
 
 def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of=None, fmt: str = "parquet",
-                      users_table_ready: bool = False) -> DataFrame:
+                      users_table_ready: bool = False, streamed_silver: bool = False) -> DataFrame:
     """Build every cleaned table and both reports from the raw tables, in dependency order.
 
     Each table replaces its earlier rows; later stages read the stored tables.
     ``gym_summary`` is published as a view recomputed on each read.  With
     ``users_table_ready`` the users table is left as an incremental merge
-    keeps it.  Returns (table_name, row_count) for every object built.
+    keeps it; with ``streamed_silver`` so are gym_logs, workouts, heart_rate
+    and user_profile, which their streams keep current.  Returns
+    (table_name, row_count) for every object built.
     """
     def t(name: str) -> str:
         return qualified(database, name)
@@ -83,15 +87,17 @@ def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of
         users = changes.one_registration_per_user(clean.clean_registrations(regs))
         refresh_table(privacy.tag_columns(users, "users"), t("users"), fmt=fmt)
     users = read_table(spark, t("users"))
-    refresh_table(privacy.tag_columns(clean.gym_visits(logins), "gym_logs"), t("gym_logs"), fmt=fmt)
-
-    profile = changes.apply_changes(clean.profile_changes(env))
-    profile = refresh_table(privacy.tag_columns(profile, "user_profile"), t("user_profile"), fmt=fmt)
+    if streamed_silver:
+        profile, workouts, hr = read_table(spark, t("user_profile")), read_table(spark, t("workouts")), read_table(
+            spark, t("heart_rate"))
+    else:
+        refresh_table(privacy.tag_columns(clean.gym_visits(logins), "gym_logs"), t("gym_logs"), fmt=fmt)
+        profile = changes.apply_changes(clean.profile_changes(env))
+        profile = refresh_table(privacy.tag_columns(profile, "user_profile"), t("user_profile"), fmt=fmt)
+        workouts = refresh_table(clean.workout_events(env), t("workouts"), fmt=fmt)
+        hr = refresh_table(clean.heart_rate(env), t("heart_rate"), fmt=fmt)
     bins = refresh_table(privacy.tag_columns(clean.user_bins(profile, as_of=as_of), "user_bins"), t("user_bins"), fmt=fmt)
-
-    workouts = refresh_table(clean.workout_events(env), t("workouts"), fmt=fmt)
     completed = refresh_table(sessions.pair_sessions(workouts), t("completed_workouts"), fmt=fmt)
-    hr = refresh_table(clean.heart_rate(env), t("heart_rate"), fmt=fmt)
 
     readings = hr.select("device_id", "time", "heartrate")
     wb = refresh_table(sessions.workout_readings(readings, users, completed), t("workout_bpm"), fmt=fmt)
@@ -105,6 +111,12 @@ def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of
 
 
 QUARANTINE_TABLE = "payload_rejects"
+# The change table of the incremental profile state: latest event per user as of each micro-batch.
+_PROFILE_CHANGES_DDL = (
+    "user_id int, ts double, `offset` bigint, `partition` bigint, update_type string, dob string, sex string, "
+    "gender string, first_name string, last_name string, street_address string, city string, state string, "
+    "zip int, updated timestamp, batch_id bigint"
+)
 
 
 def _table_ddl(table: str, partition_by=None) -> str:
@@ -157,14 +169,19 @@ def delivery_counts(registrations: DataFrame, gym_logins: DataFrame, envelopes:
 
 def refresh_incremental(spark: SparkSession, landing: str, database: str, checkpoints: str, *,
                         as_of=None, max_files_per_trigger: int = 1000, fmt: str = "parquet",
-                        location: str | None = None, max_file_age: str = "7d") -> DataFrame:
+                        location: str | None = None, max_file_age: str = "7d",
+                        streamed_silver: bool = False) -> DataFrame:
     """One incremental run: ingest new files, stream new users in, rebuild the rest.
 
     Each feed's file stream appends only files it has not seen (tracked by its
     checkpoint under ``checkpoints``) and drains; the users stream then inserts
     only unknown user ids and drains; the other cleaned tables and both
-    reports are rebuilt from the raw tables.  A run that finds no new file
-    changes no count.  Returns (table_name, row_count) for every object.
+    reports are rebuilt from the raw tables.  With ``streamed_silver`` the
+    row-wise silver tables (gym_logs, workouts, heart_rate) and the current
+    profiles are kept by their own checkpointed streams instead, so a run
+    parses only the newly landed rows; the tables that join or pair rows are
+    rebuilt from them.  A run that finds no new file changes no count.
+    Returns (table_name, row_count) for every object.
     """
     ensure_database(spark, database, location)
     root = checkpoints.rstrip("/")
@@ -176,4 +193,21 @@ def refresh_incremental(spark: SparkSession, landing: str, database: str, checkp
                           max_files_per_trigger=max_files_per_trigger, fmt=fmt, max_file_age=max_file_age))
     drain(run_users_cdc(spark, qualified(database, "registered_users_bz"), qualified(database, "users"),
                         f"{root}/users"))
-    return build_silver_gold(spark, database, landing, as_of=as_of, fmt=fmt, users_table_ready=True)
+    if streamed_silver:
+        _stream_silver(spark, database, root, fmt)
+    return build_silver_gold(spark, database, landing, as_of=as_of, fmt=fmt, users_table_ready=True,
+                             streamed_silver=streamed_silver)
+
+
+def _stream_silver(spark: SparkSession, database: str, root: str, fmt: str) -> None:
+    """Drain the streams that keep the row-wise silver tables and the current profiles."""
+    def t(name: str) -> str:
+        return qualified(database, name)
+
+    drain(stream_gym_logs(spark, t("gym_logins_bz"), t("gym_logs"), f"{root}/gym_logs", fmt=fmt))
+    drain(stream_workouts(spark, t("kafka_multiplex_bz"), t("workouts"), f"{root}/workouts", fmt=fmt))
+    drain(stream_heart_rate(spark, t("kafka_multiplex_bz"), t("heart_rate"), f"{root}/heart_rate", fmt=fmt))
+    ensure_table(spark, t("user_profile_changes"), _PROFILE_CHANGES_DDL, fmt=fmt)
+    drain(run_profile_state(spark, t("kafka_multiplex_bz"), t("user_profile_changes"), f"{root}/user_profile",
+                            fmt=fmt))
+    snapshot_profiles(spark, t("user_profile_changes"), t("user_profile"), fmt=fmt)
