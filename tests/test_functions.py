@@ -73,3 +73,12 @@ def test_age_uses_365_25_day_years(spark):
     df = spark.createDataFrame([("03/01/2000",), ("2000-03-01",), ("3/1/2000",), (None,)], "dob string")
     out = df.select(age_years(parse_us_date(F.col("dob")), F.lit(dt.date(2018, 3, 1))).alias("a")).collect()
     assert [r.a for r in out] == [17, None, None, None]
+
+
+def test_scale_settings():
+    from vitalflow.session import SCALE_SETTINGS, shuffle_partitions_for
+
+    assert shuffle_partitions_for(100 * 10**12) == -(-100 * 10**12 // (256 * 1024 * 1024))
+    assert shuffle_partitions_for(10) == 8
+    assert SCALE_SETTINGS["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert SCALE_SETTINGS["spark.sql.session.timeZone"] == "UTC"
