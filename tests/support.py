@@ -56,3 +56,36 @@ def diff(a: Counter, b: Counter, limit: int = 5) -> str:
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
     return f"only in first ({sum((a - b).values())}): {only_a}\nonly in second ({sum((b - a).values())}): {only_b}"
+
+
+def _raw(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_raw(x) for x in v)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return v.item()
+    return v
+
+
+def _order(row):
+    return tuple((1, "") if isinstance(x, float) else (0, repr(x)) for x in row) + tuple(
+        (x if not math.isnan(x) else float("inf")) if isinstance(x, float) else 0 for x in row)
+
+
+def same_rows(got, want, rel=1e-9) -> bool:
+    """Multiset equality of row lists, floats compared with a relative tolerance."""
+    a = sorted((tuple(_raw(x) for x in r) for r in got), key=_order)
+    b = sorted((tuple(_raw(x) for x in r) for r in want), key=_order)
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(a, b):
+        if len(ra) != len(rb):
+            return False
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not (math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) or (math.isnan(x) and math.isnan(y))):
+                    return False
+            elif x != y:
+                return False
+    return True
