@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chunk_dedup, exact_dedup, line_dedup, near_dedup, packing, quality_classifier, toxicity
+from . import chunk_dedup, exact_dedup, line_dedup, near_dedup, packing, pieces, quality_classifier, toxicity
 from . import quality_rules as quality
 
 
@@ -59,3 +59,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is good text."""
     return quality_classifier.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def encoded_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every document as piece ids."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_pieces(_table(spark, folder, "documents"), model)

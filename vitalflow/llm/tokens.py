@@ -11,10 +11,17 @@ from pyspark.sql import SparkSession
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """A vocabulary file: from the driver's disk, or from a store that Spark reads if the path is a URL."""
+    if "://" in path:
+        return bytes(spark.read.format("binaryFile").load(path).first().content)
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """A rank file (per line a token in base64 and its id) from any path that Spark reads."""
-    lines = spark.read.text(path if "://" in path else f"file://{path}").collect()  # one row per vocabulary entry
-    return {base64.b64decode(token): int(rank) for token, rank in (r.value.split() for r in lines)}
+    """A rank file: per line a token in base64 and its id."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, read_file(spark, path).splitlines())}
 
 
 def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
