@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from . import chunk_dedup, exact_dedup, line_dedup, near_dedup, packing, pieces, quality_classifier, toxicity
 from . import quality_rules as quality
+from . import repeated_bytes as repeated_strings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +66,9 @@ def encoded_pieces(spark: SparkSession, folder: str, model: str | None = None) -
     """Every document as piece ids."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_pieces(_table(spark, folder, "documents"), model)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 400 bytes that occur elsewhere, with a digest of the rest."""
+    cut = repeated_strings.drop_repeated_bytes(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
