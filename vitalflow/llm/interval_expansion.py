@@ -15,7 +15,7 @@ def _suffix_array(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
     head = np.zeros(n, np.uint64)
     for k in range(_START):
         head = (head << np.uint64(8)) | around[k: n + k]
-    order = np.argsort(head, kind="stable")
+    order = np.argsort(head)
     changes = np.append(True, head[order[1:]] != head[order[:-1]])
     ranks, width, starts = np.empty(n, np.int64), _START, changes
     while True:
@@ -23,7 +23,7 @@ def _suffix_array(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray
         if width >= length or starts.all():
             return order, changes
         pair = ranks * n + np.roll(ranks, -width)
-        order = np.argsort(pair, kind="stable")
+        order = np.argsort(pair)
         starts = np.append(True, pair[order[1:]] != pair[order[:-1]])
         width *= 2
 

@@ -13,8 +13,8 @@ the corpus.  The search is exact and distributed:
    of an anchor meet in one task, which finds their repeated strings by interval
    expansion on a Burrows-Wheeler transform, block by block.
 4. An anchor with more than ``block_segments`` distinct segments could outgrow a
-   task.  The strings of its segments are hashed and counted instead, which spreads
-   over all tasks and gives the same answer.
+   task.  Its segments are divided into ever smaller parts and compared by digest
+   instead, which spreads over all tasks and gives the same answer.
 
 Null texts count as empty.  Rows that repeat an id are texts of their own.
 """
@@ -110,20 +110,54 @@ def _repeated_in_blocks(found: DataFrame, length: int) -> DataFrame:
         .mapInArrow(blocks, "anchor long, a long, b long, offsets array<long>")
 
 
-def _repeated_by_count(found: DataFrame, length: int) -> DataFrame:
-    """The same by counting the hashes of all strings."""
-    def strings(texts: list[bytes]) -> list[pa.Array]:
-        hashes = []
-        for t in texts:
-            at = np.arange(len(t) - length + 1)
-            hashes.append(span_hashes(prefix_hashes(t), at, at + length))
-        return [long_lists(hashes)]
+def _parts(text: bytes, anchor: int, low: int, high: int, width: int, length: int) -> tuple[np.ndarray, ...]:
+    """First and last offset, core hash and digest of the parts of a segment.
 
-    each = map_texts(found.select("anchor", "a", "b", "segment"), "strings array<long>", strings) \
-        .select("anchor", "a", "b", F.posexplode("strings").alias("offset", "string"))
-    several = written(each.groupBy("string").count().where("count > 1").select("string"), "repeated-strings")
-    return each.join(several.hint("merge"), "string").groupBy("anchor", "a", "b").agg(
-        F.sort_array(F.collect_list(F.col("offset").cast("long"))).alias("offsets"))
+    A part holds strings whose distance to the anchor falls into the same ``width``
+    places; its core is what they all have in common.
+    """
+    prefixes = prefix_hashes(text)
+    places = np.arange(len(text) - ANCHOR + 1)
+    at = int(np.argmax(span_hashes(prefixes, places, places + ANCHOR) == np.int64(anchor).view(np.uint64)))
+    offsets = np.arange(low, high + 1)
+    part = (offsets - at) // width
+    begins = np.append(True, part[1:] != part[:-1])
+    first, part = offsets[begins], part[begins]
+    last = np.append(first[1:] - 1, high)
+    core = span_hashes(prefixes, at + (part + 1) * width - 1, at + part * width + length)
+    core = mixed(core * np.uint64(31) + part.astype(np.uint64))
+    return first, last, core, span_hashes(prefixes, first, last + length)
+
+
+def _repeated_by_parts(found: DataFrame, length: int) -> DataFrame:
+    """``anchor``, ``a``, ``b``, ``low``, ``high``: ranges of repeated strings, by narrowing segments down.
+
+    Parts with a core of their own hold no repeated string; parts that are all equal
+    hold nothing else.  Only the others are divided further, down to single strings.
+    """
+    def divide(width: int):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = batch.to_pylist()
+                parts = [_parts(r["segment"], r["anchor"], r["low"], r["high"], width, length) for r in rows]
+                row = pa.array(np.repeat(np.arange(len(rows)), [len(p[0]) for p in parts]))
+                columns = [pa.array(np.concatenate(c).astype(np.uint64).view(np.int64)) for c in zip(*parts, strict=True)]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(row) for c in ("anchor", "a", "b")), *columns],
+                                                 names=["anchor", "a", "b", "low", "high", "core", "digest"])
+        return cut
+
+    key = ["anchor", "a", "b"]
+    todo = found.select(*key, "segment", F.lit(0).cast("long").alias("low"),
+                        (F.octet_length("segment") - length).cast("long").alias("high"))
+    done = todo.select(*key, "low", "high").limit(0)
+    for width in (64, 8, 1):
+        parts = todo.mapInArrow(divide(width), "anchor long, a long, b long, low long, high long, core long, digest long")
+        parts = written(parts, "parts")
+        shared = parts.groupBy("core").agg(F.count(F.lit(1)).alias("n"), (F.min("digest") == F.max("digest")).alias("equal"))
+        parts = written(parts.join(written(shared.where("n > 1"), "shared-parts").hint("merge"), "core"), "parts")
+        done = done.unionAll(parts.where("equal").select(*key, "low", "high"))
+        todo = found.select(*key, "segment").join(parts.where("not equal").select(*key, "low", "high").hint("merge"), key)
+    return done
 
 
 @F.pandas_udf(ArrayType(IntegerType()))
@@ -151,14 +185,14 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "distinct-segments")
     large = written(distinct.groupBy("anchor").count().where(F.col("count") > block_segments).select("anchor"), "large-anchors")
     found = written(_fetched(docs, distinct, id_col, text_col, length), "segment-texts")
-    offsets = _repeated_in_blocks(found.join(large, "anchor", "left_anti"), length) \
-        .unionByName(_repeated_by_count(found.join(large, "anchor", "left_semi"), length))
+    offsets = _repeated_in_blocks(found.join(large, "anchor", "left_anti"), length)
     # Runs of neighbouring offsets, as ranges of string starts within the segment.
     run = F.transform("offsets", lambda x, i: x - i)
     ranges = offsets.where(F.size("offsets") > 0).select("anchor", "a", "b", F.explode(F.arrays_zip(
         F.col("offsets").alias("offset"), run.alias("run"))).alias("o")).groupBy("anchor", "a", "b", "o.run").agg(
         F.min("o.offset").alias("low"), F.max("o.offset").alias("high"))
-    single = written(ranges.select("anchor", "a", "b", "low", "high"), "ranges")
+    by_parts = _repeated_by_parts(found.join(large, "anchor", "left_semi"), length)
+    single = written(ranges.select("anchor", "a", "b", "low", "high").unionAll(by_parts), "ranges")
 
     whole = rows.where("equal").select("id", "version", "first", "last").unionAll(
         rows.where("not equal").join(distinct.where("n > 1").select("anchor", "a", "b").hint("merge"), ["anchor", "a", "b"])
