@@ -75,10 +75,12 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The documents with one row of every group of equal texts, all columns unchanged."""
     groups = written(duplicate_groups(docs, id_col, text_col), "duplicate-groups").select(
         F.col("text_sha256").alias("__digest"), F.col("keep_id").alias("__keep_id"), F.col("keep_rows").alias("__rows"))
-    marked = docs.withColumn("__digest", text_digest(F.col(text_col))).join(groups, "__digest", "left")
-    unique = marked.where(F.col("__rows").isNull() | (F.col(id_col).eqNullSafe(F.col("__keep_id")) & (F.col("__rows") == 1)))
-    # Only rows that repeat both id and text are left to choose from.
-    repeated = marked.where((F.col("__rows") > 1) & F.col(id_col).eqNullSafe(F.col("__keep_id")))
-    longest = F.struct(F.length(text_col), F.struct(*[F.col(f"`{c}`") for c in docs.columns]))
-    one = repeated.groupBy("__digest").agg(F.max(longest).alias("row")).select("row.col2.*")
-    return unique.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(one)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    marked = docs.withColumn("__digest", text_digest(F.col(text_col))).join(groups.hint("merge"), "__digest", "left")
+    stays = marked.where(F.col("__rows").isNull() | F.col(id_col).eqNullSafe(F.col("__keep_id")))
+    if groups.where("__rows > 1").isEmpty():
+        return stays.select(*columns)
+    # Some rows repeat both id and text: the longest text, then the largest row, stays.
+    longest = F.struct(F.length(text_col), F.struct(*columns).alias("row"))
+    one = stays.where("__rows > 1").groupBy("__digest").agg(F.max(longest).alias("best")).select("best.row.*")
+    return stays.where("__rows is null or __rows = 1").select(*columns).unionByName(one)

@@ -74,7 +74,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     same = F.col("id").eqNullSafe(F.col("drop_id")) & (F.col("version") == F.col("drop_version"))
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda _, i: F.coalesce(F.get(F.col("flags"), i), F.lit(True)))
-    return rows.join(drops, same, "left").select(
+    return rows.join(drops.hint("merge"), same, "left").select(
         F.col("id").alias(id_col), F.size(lines).cast("long").alias("n_lines"),
         F.coalesce("n_dropped", F.lit(0)).cast("long").alias("n_dropped"),
         F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"))

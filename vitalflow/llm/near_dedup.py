@@ -83,7 +83,7 @@ def _sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFra
 
 
 def _full_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids.hint("merge"), "id", "left_semi")
     return map_texts(rows, "shingles array<long>", lambda texts: [long_lists([shingle_set(t, size) for t in texts])])
 
 
@@ -156,4 +156,4 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The documents without those linked to a smaller id; rows without an id stay."""
     found = near_duplicates(docs, id_col, text_col, shingle_words, percent).where(F.col(id_col).isNotNull() & ~F.col("kept"))
     gone = written(found.select(F.col(id_col).alias("__gone")), "near-duplicates")
-    return docs.join(gone, F.col(id_col) == F.col("__gone"), "left_anti")
+    return docs.join(gone.hint("merge"), F.col(id_col) == F.col("__gone"), "left_anti")

@@ -4,7 +4,8 @@ An intermediate result that several later steps read is written as Parquet
 below the session's ``spark.checkpoint.dir``.  Every executor sees that folder,
 so the loss of an executor costs only its running tasks, and a join over a
 table read back from it is shuffled on both sides, which lets adaptive
-execution split a hot key.  The files are scratch data: the cluster's retention
+execution split a hot key.  Tables that grow with the corpus are joined with a
+``merge`` hint: they have no size bound, so they are never broadcast.  The files are scratch data: the cluster's retention
 rule for the checkpoint folder removes them.
 """
 

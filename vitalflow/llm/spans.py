@@ -33,7 +33,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, id_col: str, text_col: str) ->
     spans = spans.select(*[F.col(c).alias(f"__{c}") for c in ("id", "version", "starts", "ends")])
     same = F.col(id_col).eqNullSafe(F.col("__id")) & (text_version(text_col) == F.col("__version"))
     lengths = F.zip_with("__starts", "__ends", lambda a, b: (b - a).cast("long"))
-    return docs.join(spans, same, "left").select(
+    return docs.join(spans.hint("merge"), same, "left").select(
         *[F.col(f"`{c}`") for c in docs.columns],
         _without_spans(F.col(text_col).cast("binary"), "__starts", "__ends").alias("__kept"),
         F.coalesce(F.aggregate(lengths, F.lit(0).cast("long"), lambda a, b: a + b), F.lit(0)).cast("long").alias("__removed"),
