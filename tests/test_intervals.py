@@ -42,28 +42,27 @@ def inside(pt, iv):
 
 
 def test_interval_join_matches_brute_force(spark):
-    for seed, (bucket, max_b, budget) in enumerate([(3600, 48, 10**7), (3600, 2, 0), (600, 1, 0), (86400, 48, 10**7)]):
+    for seed, (bucket, max_b) in enumerate([(3600, 48), (3600, 2), (600, 1), (86400, 48)]):
         p, i, pdf, idf = frames(spark, seed)
-        out = interval_join(pdf, idf, [("pk", "ik")], "t", "s", "e", bucket_seconds=bucket, max_buckets=max_b,
-                            explode_budget=budget)
+        out = interval_join(pdf, idf, [("pk", "ik")], "t", "s", "e", bucket_seconds=bucket, max_buckets=max_b)
         got = Counter(tuple(r) for r in out.collect())
         want = Counter(pt + iv for pt in p for iv in i if inside(pt, iv))
         assert got == want
 
 
 def test_points_outside_intervals_matches_brute_force(spark):
-    for seed, budget in ((11, 10**7), (12, 0)):
+    for seed, max_b in ((11, 500), (12, 2)):
         p, i, pdf, idf = frames(spark, seed)
-        out = points_outside_intervals(pdf, idf, [("pk", "ik")], "t", "s", "e", max_buckets=2, explode_budget=budget)
+        out = points_outside_intervals(pdf, idf, [("pk", "ik")], "t", "s", "e", max_buckets=max_b)
         got = Counter(tuple(r) for r in out.collect())
         want = Counter(pt for pt in p if not any(inside(pt, iv) for iv in i))
         assert got == want
 
 
 def test_intervals_without_points_keeps_repeats(spark):
-    for seed, budget in ((21, 10**7), (22, 0)):
+    for seed, max_b in ((21, 500), (22, 2)):
         p, i, pdf, idf = frames(spark, seed)
-        out = intervals_without_points(idf, pdf, [("pk", "ik")], "t", "s", "e", max_buckets=2, explode_budget=budget)
+        out = intervals_without_points(idf, pdf, [("pk", "ik")], "t", "s", "e", max_buckets=max_b)
         got = Counter(tuple(r) for r in out.collect())
         want = Counter(iv for iv in i if not any(inside(pt, iv) for pt in p))
         assert got == want

@@ -96,3 +96,37 @@ def test_gym_view_sql_equals_report_on_odd_rows(spark, database):
     for scale in (0, 2):
         view = spark.sql(reports.gym_summary_view_sql(database, scale=scale, max_buckets=4))
         assert support.rows_of_spark(view) == support.rows_of_spark(lay.gym_summary(scale=scale))
+
+
+def test_stream_written_tables_are_not_overwritten(spark, database, tmp_path):
+    """Files with old modification times are read, and a batch load leaves a stream's tables alone."""
+    import os
+
+    import pytest
+
+    from vitalflow.plans import jobs
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+
+    def deliver(name, user, age_days):  # made-up registrations
+        path = landing / f"{name}_registered_users.csv"
+        path.write_text(f"user_id,device_id,mac_address,registration_timestamp\n{user},{user},AA:BB:CC:00:00:0{user},1764612345\n")
+        when = 1_764_612_345 - age_days * 86_400
+        os.utime(path, (when, when))
+
+    from vitalflow.sources.tables import read_table
+    from vitalflow.streaming.common import drain
+    from vitalflow.streaming.ingest import ingest_feed
+
+    table, checkpoint = f"{database}.registered_users_bz", str(tmp_path / "checkpoint")
+    deliver("1", 1, 0)
+    drain(ingest_feed(spark, "registrations", str(landing), table, checkpoint))
+    deliver("2", 2, 10)
+    drain(ingest_feed(spark, "registrations", str(landing), table, checkpoint))
+    assert {r.user_id for r in read_table(spark, table).collect()} == {"1", "2"}
+    with pytest.raises(ValueError, match="a stream keeps"):
+        jobs.load_bronze(spark, str(landing), database)
+    deliver("3", 3, 10)
+    drain(ingest_feed(spark, "registrations", str(landing), table, checkpoint))
+    assert read_table(spark, table).count() == 3

@@ -128,5 +128,9 @@ def test_refresh_with_streamed_silver_equals_full_rebuild(spark, tmp_path, datab
     assert results[3] == {"users": 3, "gym_logs": 3, "user_profile": 2, "user_bins": 2, "workouts": 2,
                           "completed_workouts": 1, "heart_rate": 41, "workout_bpm": 31, "date_lookup": 1,
                           "workout_bpm_summary": 1, "gym_summary": 1}
-    full = {r.table_name: r.row_count for r in jobs.build_silver_gold(spark, database, str(arrive)).collect()}
+    with pytest.raises(ValueError, match="a stream keeps"):  # the streams' tables are not overwritten
+        jobs.build_silver_gold(spark, database, str(arrive))
+    jobs.load_bronze(spark, str(arrive), f"{database}_full", location=str(tmp_path / "full"))
+    full = {r.table_name: r.row_count for r in jobs.build_silver_gold(spark, f"{database}_full", str(arrive)).collect()}
+    assert spark.table(f"{database}_full.gym_summary_two_decimals").count() == full["gym_summary"]
     assert {k: v for k, v in full.items() if k != "users"} == {k: v for k, v in results[3].items() if k != "users"}

@@ -247,18 +247,17 @@ def envelope_daily_counts(envelopes: DataFrame) -> DataFrame:
 def replayed_envelopes(envelopes: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Messages delivered more than once, by (topic, partition, offset).
 
-    A narrow aggregate over the message ids finds those with several rows;
-    only their rows (a small share) carry the payload into the wide
-    aggregates: first per (message, file), which collapses copies inside a
-    file on the map side, then per message.  NULL topics group together.
+    Rows are compared by a digest of key, value and timestamp taken in the scan,
+    so no payload is shuffled.  One aggregate per (message, file) collapses the
+    copies inside a file on the map side, the next one works per message.  NULL
+    topics group together.
     """
     msg = ["topic", "partition", "offset"]
-    repeated = envelopes.groupBy(*msg).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).drop("_n")
-    e, r = envelopes.alias("_e"), repeated.alias("_r")
-    cond = reduce(lambda a, b: a & b, [F.col(f"_e.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in msg])
-    rows = e.join(r, cond, "left_semi")
-    s = F.struct("key", "value", "timestamp")
-    per_file = rows.groupBy(*msg, F.col(file_col).alias("_f")).agg(
+    # JSON leaves NULL fields out and escapes quotes, so different rows have different texts.
+    digest = F.sha2(F.to_json(F.struct("key", "value", "timestamp")), 256)
+    rows = envelopes.select(*msg, F.col(file_col).alias("_f"), F.unhex(digest).alias("_d"))
+    s = F.col("_d")
+    per_file = rows.groupBy(*msg, "_f").agg(
         F.count(F.lit(1)).alias("_n"), F.min(s).alias("_lo"), F.max(s).alias("_hi")
     )
     per_msg = per_file.groupBy(*msg).agg(
@@ -268,7 +267,7 @@ def replayed_envelopes(envelopes: DataFrame, file_col: str = "file_name") -> Dat
         F.max("_hi").alias("_hi"),
         F.min("_f").alias("first_file"),
         F.max("_f").alias("last_file"),
-    )
+    ).filter(F.col("copies") > 1)
     return per_msg.select(
         *msg, F.col("copies").cast("long"), F.col("files").cast("long"),
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("same_value"), "first_file", "last_file",

@@ -11,10 +11,10 @@ hours explodes into a dozen rows on the small side.  Bucketing is monotonic in
 time, so a point inside an interval always shares one of its buckets, and
 since a point has a single bucket no pair is produced twice.
 
-Intervals spanning more than ``max_buckets`` buckets would multiply rows.  A
-small aggregate over the interval side measures them first: if they are few
-enough they are exploded like the rest (the points are scanned once);
-otherwise they take an exact plain keyed join, unioned with the bucketed one.
+An interval spanning more than ``max_buckets`` buckets is cut into day-wide
+buckets instead, so it takes few rows and still spreads over time.  Its own
+length alone decides, never the size of the table; the join over day-wide
+buckets is left out when no interval is that long.
 Intervals with a NULL end, or ending before they start, can contain no point
 and are dropped up front.
 """
@@ -30,50 +30,24 @@ from vitalflow.sources.staging import stage
 
 DEFAULT_BUCKET_SECONDS = 900
 DEFAULT_MAX_BUCKETS = 192
-# Long intervals are exploded too while their bucket rows stay within this budget.
-DEFAULT_EXPLODE_BUDGET = 10_000_000
-# Above the budget, the long intervals are broadcast to the exact plain join when at most this many.
-DEFAULT_BROADCAST_LIMIT = 200_000
+LONG_BUCKET_SECONDS = 86_400
 
 
 def _bucket(ts: Column, bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
 
 
-def _split_intervals(intervals: DataFrame, start: str, end: str, bucket_seconds: int, max_buckets: int,
-                     explode_budget: int = DEFAULT_EXPLODE_BUDGET,
-                     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT):
-    """Bucketed intervals and the long ones that need the plain join (or None).
-
-    One small aggregate over the interval side counts the intervals longer
-    than ``max_buckets`` and the bucket rows they would take.  When there are
-    none, or they fit ``explode_budget``, every interval is exploded and the
-    points are scanned once.  Otherwise the long ones go to an exact plain
-    keyed join, broadcast when their count (a measured bound) is at most
-    ``broadcast_limit``.  The interval side is staged (checkpointed) first,
-    so the measurement and the join read it once computed.
-    """
+def _split_intervals(intervals: DataFrame, start: str, end: str, bucket_seconds: int, max_buckets: int):
+    """Intervals with one row per bucket: the short ones, and the long ones over day-wide buckets (or None)."""
     s, e = F.col(start), F.col(end)
-    usable = intervals.filter(s.isNotNull() & e.isNotNull() & (s <= e))
-    usable = stage(usable.withColumns({"_b0": _bucket(s, bucket_seconds), "_b1": _bucket(e, bucket_seconds)}))
-    span = F.col("_b1") - F.col("_b0") + 1
-    is_long = span > max_buckets
-    stats = usable.agg(
-        F.count_if(is_long).alias("n"), F.sum(F.when(is_long, span)).alias("rows")
-    ).first()
-    n_long, long_rows = int(stats["n"] or 0), int(stats["rows"] or 0)
-    explode_all = n_long == 0 or long_rows <= explode_budget
-
-    def explode(df):
-        return df.withColumn("_bucket", F.explode(F.sequence(F.col("_b0"), F.col("_b1")))).drop("_b0", "_b1")
-
-    if explode_all:
-        return explode(usable), None
-    short = explode(usable.filter(~is_long))
-    long_ = usable.filter(is_long).drop("_b0", "_b1")
-    if n_long <= broadcast_limit:
-        long_ = F.broadcast(long_)
-    return short, long_
+    usable = stage(intervals.filter(s.isNotNull() & e.isNotNull() & (s <= e)))
+    is_long = _bucket(e, bucket_seconds) - _bucket(s, bucket_seconds) >= max_buckets
+
+    def explode(df, seconds):
+        return df.withColumn("_bucket", F.explode(F.sequence(_bucket(s, seconds), _bucket(e, seconds))))
+
+    long_ = usable.filter(is_long)
+    return explode(usable.filter(~is_long), bucket_seconds), None if long_.isEmpty() else explode(long_, LONG_BUCKET_SECONDS)
 
 
 def _key_cond(p: str, i: str, keys: list[tuple[str, str]]) -> list[Column]:
@@ -86,8 +60,7 @@ def _pairs(keys) -> list[tuple[str, str]]:
 
 def interval_join(points: DataFrame, intervals: DataFrame, keys, point_time: str,
                   start: str, end: str, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  max_buckets: int = DEFAULT_MAX_BUCKETS, explode_budget: int = DEFAULT_EXPLODE_BUDGET,
-                  broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                  max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
     """Inner join: every (point, interval) pair with equal keys and ``start <= time <= end``.
 
     ``keys`` lists join keys as names or ``(point_col, interval_col)`` pairs.
@@ -95,8 +68,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys, point_time: str
     both sides are returned.  Both interval ends are included.
     """
     keys = _pairs(keys)
-    short, long_ = _split_intervals(intervals, start, end, bucket_seconds, max_buckets,
-                                    explode_budget, broadcast_limit)
+    short, long_ = _split_intervals(intervals, start, end, bucket_seconds, max_buckets)
     t = F.col(f"_p.{point_time}")
     rng = (t >= F.col(f"_i.{start}")) & (t <= F.col(f"_i.{end}"))
     p = points.filter(F.col(point_time).isNotNull()).withColumn(
@@ -107,21 +79,18 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys, point_time: str
     bucketed = p.alias("_p").join(short.alias("_i"), reduce(lambda a, b: a & b, cond) & rng, "inner")
     if long_ is None:
         return bucketed.select(*out_cols)
-    plain = points.alias("_p").join(
-        long_.alias("_i"), reduce(lambda a, b: a & b, _key_cond("_p", "_i", keys)) & rng, "inner"
+    days = p.withColumn("_bucket", _bucket(F.col(point_time), LONG_BUCKET_SECONDS)).alias("_p").join(
+        long_.alias("_i"), reduce(lambda a, b: a & b, cond) & rng, "inner"
     )
-    return bucketed.select(*out_cols).unionByName(plain.select(*out_cols))
+    return bucketed.select(*out_cols).unionByName(days.select(*out_cols))
 
 
 def points_outside_intervals(points: DataFrame, intervals: DataFrame, keys, point_time: str,
                              start: str, end: str, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                             max_buckets: int = DEFAULT_MAX_BUCKETS,
-                             explode_budget: int = DEFAULT_EXPLODE_BUDGET,
-                             broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                             max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
     """Points (repeats kept) that lie in no interval with equal keys; NULL times and keys included."""
     keys = _pairs(keys)
-    short, long_ = _split_intervals(intervals, start, end, bucket_seconds, max_buckets,
-                                    explode_budget, broadcast_limit)
+    short, long_ = _split_intervals(intervals, start, end, bucket_seconds, max_buckets)
     t = F.col(f"_p.{point_time}")
     rng = (t >= F.col(f"_i.{start}")) & (t <= F.col(f"_i.{end}"))
     p = points.withColumn("_bucket", _bucket(F.col(point_time), bucket_seconds))
@@ -129,17 +98,15 @@ def points_outside_intervals(points: DataFrame, intervals: DataFrame, keys, poin
     step1 = p.alias("_p").join(short.alias("_i"), reduce(lambda a, b: a & b, cond) & rng, "left_anti")
     if long_ is None:
         return step1.select(*points.columns)
-    step2 = step1.alias("_p").join(
-        long_.alias("_i"), reduce(lambda a, b: a & b, _key_cond("_p", "_i", keys)) & rng, "left_anti"
+    step2 = step1.withColumn("_bucket", _bucket(F.col(point_time), LONG_BUCKET_SECONDS)).alias("_p").join(
+        long_.alias("_i"), reduce(lambda a, b: a & b, cond) & rng, "left_anti"
     )
     return step2.select(*points.columns)
 
 
 def intervals_without_points(intervals: DataFrame, points: DataFrame, keys, point_time: str,
                              start: str, end: str, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                             max_buckets: int = DEFAULT_MAX_BUCKETS,
-                             explode_budget: int = DEFAULT_EXPLODE_BUDGET,
-                             broadcast_limit: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
+                             max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
     """Interval rows (repeats kept) that contain no point with equal keys.
 
     Identical interval rows are first collapsed with their multiplicity, the
@@ -157,7 +124,6 @@ def intervals_without_points(intervals: DataFrame, points: DataFrame, keys, poin
     hit = interval_join(
         slim_points, distinct, slim_keys, "_pt", start, end,
         bucket_seconds=bucket_seconds, max_buckets=max_buckets,
-        explode_budget=explode_budget, broadcast_limit=broadcast_limit,
     ).select(*cols).distinct()
     a, b = distinct.alias("_a"), hit.alias("_b")
     cond = reduce(lambda x, y: x & y, [F.col(f"_a.{c}").eqNullSafe(F.col(f"_b.{c}")) for c in cols])

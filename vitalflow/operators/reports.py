@@ -82,15 +82,15 @@ def gym_summary_view_sql(database: str, *, scale: int = 0, bucket_seconds: int =
     Published as a view, it is recomputed on every read.  It states the same
     plan as :func:`gym_report` over
     :func:`vitalflow.operators.sessions.workouts_in_visits`: visits cut into
-    time buckets joined to workouts on (MAC, bucket) with the exact range test,
-    and an exact plain join for visits spanning more than ``max_buckets``.
+    time buckets joined to workouts on (MAC, bucket) with the exact range test;
+    visits spanning more than ``max_buckets`` are cut into days.
     """
     db = database
     us = bucket_seconds * 1_000_000
     return f"""
 WITH w AS (
   SELECT u.mac_address AS wmac, c.workout_id, c.session_id, c.start_time, c.end_time,
-         floor(unix_micros(c.start_time) / {us}) AS b
+         floor(unix_micros(c.start_time) / {us}) AS b, floor(unix_micros(c.start_time) / 86400000000) AS d
   FROM {db}.completed_workouts c JOIN {db}.users u ON CAST(c.user_id AS BIGINT) = u.user_id
   WHERE c.start_time IS NOT NULL
 ),
@@ -100,13 +100,15 @@ v AS (
   FROM {db}.gym_logs WHERE login IS NOT NULL AND logout IS NOT NULL AND login <= logout
 ),
 vb AS (SELECT v.*, t.b FROM v LATERAL VIEW explode(sequence(b0, b1)) t AS b WHERE b1 - b0 < {max_buckets}),
-vl AS (SELECT * FROM v WHERE b1 - b0 >= {max_buckets}),
+vl AS (SELECT v.*, t.d FROM v
+  LATERAL VIEW explode(sequence(floor(unix_micros(login) / 86400000000), floor(unix_micros(logout) / 86400000000))) t AS d
+  WHERE b1 - b0 >= {max_buckets}),
 m AS (
   SELECT vb.mac_address, vb.gym, vb.login, vb.logout, w.workout_id, w.session_id, w.start_time, w.end_time
   FROM vb JOIN w ON w.wmac = vb.mac_address AND w.b = vb.b AND w.start_time BETWEEN vb.login AND vb.logout
   UNION ALL
   SELECT vl.mac_address, vl.gym, vl.login, vl.logout, w.workout_id, w.session_id, w.start_time, w.end_time
-  FROM vl JOIN w ON w.wmac = vl.mac_address AND w.start_time BETWEEN vl.login AND vl.logout
+  FROM vl JOIN w ON w.wmac = vl.mac_address AND w.d = vl.d AND w.start_time BETWEEN vl.login AND vl.logout
 )
 SELECT date_from_unix_date(CAST(floor(unix_seconds(login) / 86400) AS INT)) AS date,
        gym, mac_address, workout_id, session_id,

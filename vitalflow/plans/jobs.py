@@ -17,6 +17,8 @@ from vitalflow.operators import audit, changes, clean, privacy, reports, session
 from vitalflow.sources import landing as src
 from vitalflow.schemas import TABLES
 from vitalflow.sources.tables import (
+    ensure_tagged_table,
+    require_batch_tables,
     database_name,
     ensure_database,
     ensure_table,
@@ -57,6 +59,7 @@ def load_bronze(spark: SparkSession, landing: str, database: str, *, fmt: str =
         ("gym_logins_bz", lambda: src.read_gym_logins(spark, landing), None),
         ("kafka_multiplex_bz", lambda: src.read_envelopes(spark, landing), ENVELOPE_PARTITIONING),
     )
+    require_batch_tables(spark, [qualified(database, table) for table, _, _ in loads])
     for table, read, parts in loads:
         df = privacy.tag_columns(read(), table)
         refresh_table(df, qualified(database, table), fmt=fmt, partition_by=parts)
@@ -79,6 +82,8 @@ def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of
     def t(name: str) -> str:
         return qualified(database, name)
 
+    if not streamed_silver:
+        require_batch_tables(spark, [t(name) for name in SILVER_GOLD_OBJECTS if name != "gym_summary"])
     regs = read_table(spark, t("registered_users_bz"))
     logins = read_table(spark, t("gym_logins_bz"))
     env = read_table(spark, t("kafka_multiplex_bz"))
@@ -106,6 +111,7 @@ def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of
     summary = reports.workout_bpm_summary(wb, completed, bins)
     refresh_table(privacy.tag_columns(summary, "workout_bpm_summary"), t("workout_bpm_summary"), fmt=fmt)
     publish_view(spark, t("gym_summary"), reports.gym_summary_view_sql(database))
+    publish_view(spark, t("gym_summary_two_decimals"), reports.gym_summary_view_sql(database, scale=2))
     quarantine_rejects(spark, env, t(QUARANTINE_TABLE), fmt=fmt)
     return audit.table_counts(spark, SILVER_GOLD_OBJECTS, database).select("table_name", "row_count")
 
@@ -169,7 +175,7 @@ def delivery_counts(registrations: DataFrame, gym_logins: DataFrame, envelopes:
 
 def refresh_incremental(spark: SparkSession, landing: str, database: str, checkpoints: str, *,
                         as_of=None, max_files_per_trigger: int = 1000, fmt: str = "parquet",
-                        location: str | None = None, max_file_age: str = "7d",
+                        location: str | None = None, max_file_age: str = src.ANY_AGE,
                         streamed_silver: bool = False) -> DataFrame:
     """One incremental run: ingest new files, stream new users in, rebuild the rest.
 
@@ -187,7 +193,7 @@ def refresh_incremental(spark: SparkSession, landing: str, database: str, checkp
     root = checkpoints.rstrip("/")
     for table in (*BRONZE_TABLES, "users"):
         parts = ENVELOPE_PARTITIONING if table == "kafka_multiplex_bz" else None
-        ensure_table(spark, qualified(database, table), _table_ddl(table, parts), fmt=fmt, partition_by=parts)
+        ensure_tagged_table(spark, qualified(database, table), _table_ddl(table, parts), fmt=fmt, partition_by=parts)
     for feed, (table, _) in FEED_TABLES.items():
         drain(ingest_feed(spark, feed, landing, qualified(database, table), f"{root}/{feed}",
                           max_files_per_trigger=max_files_per_trigger, fmt=fmt, max_file_age=max_file_age))
@@ -204,6 +210,9 @@ def _stream_silver(spark: SparkSession, database: str, root: str, fmt: str) -> N
     def t(name: str) -> str:
         return qualified(database, name)
 
+    for table in ("gym_logs", "workouts", "heart_rate"):
+        if table in TABLES:
+            ensure_tagged_table(spark, t(table), _table_ddl(table), fmt=fmt)
     drain(stream_gym_logs(spark, t("gym_logins_bz"), t("gym_logs"), f"{root}/gym_logs", fmt=fmt))
     drain(stream_workouts(spark, t("kafka_multiplex_bz"), t("workouts"), f"{root}/workouts", fmt=fmt))
     drain(stream_heart_rate(spark, t("kafka_multiplex_bz"), t("heart_rate"), f"{root}/heart_rate", fmt=fmt))

@@ -83,15 +83,19 @@ def list_landing(spark: SparkSession, landing: str, prefix: str = "landing/") ->
 # Streaming counterparts: the same schemas and globs over a file stream.
 
 
+# Older than any file: the source would otherwise skip files a week older than the newest one.
+ANY_AGE = "36500d"
+
+
 def stream_feed(spark: SparkSession, feed: str, landing: str, max_files_per_trigger: int = 1000,
-                max_file_age: str = "7d") -> DataFrame:
+                max_file_age: str = ANY_AGE) -> DataFrame:
     """A streaming frame of one landing feed ('registrations', 'gym_logins' or 'envelopes').
 
     Each file is read once, at most ``max_files_per_trigger`` files per
     micro-batch; rows carry the same columns and lineage as the batch readers.
-    After the first micro-batch, a file whose modification time is more than
-    ``max_file_age`` older than the newest file seen is ignored; raise it when
-    files can arrive with old modification times (copies that preserve them).
+    Files count however old their modification time is, because copies can
+    preserve it.  A ``max_file_age`` such as ``"30d"`` makes the stream forget, and
+    ignore, files that much older than the newest one seen.
     """
     reader = (spark.readStream.option("maxFilesPerTrigger", int(max_files_per_trigger))
               .option("maxFileAge", max_file_age))

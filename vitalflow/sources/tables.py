@@ -8,9 +8,13 @@ writers only append rows whose keys are new, so a replayed batch adds nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vitalflow.operators.changes import insert_new_keys
+from vitalflow.operators.privacy import tag_columns
 from vitalflow.sources.staging import stage
 
 
@@ -37,6 +41,14 @@ def ensure_table(spark: SparkSession, name: str, schema: str, *, fmt: str = "par
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {fmt}{parts}")
 
 
+def ensure_tagged_table(spark: SparkSession, name: str, schema: str, *, fmt: str = "parquet", partition_by=None) -> None:
+    """As :func:`ensure_table`, with the personal-data tags of the table's columns."""
+    if not spark.catalog.tableExists(name):
+        empty = tag_columns(spark.createDataFrame([], schema), name.rpartition(".")[2])
+        writer = empty.write.format(fmt)
+        (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """A stored table as of now.
 
@@ -47,6 +59,29 @@ def read_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def is_stream_written(spark: SparkSession, name: str) -> bool:
+    """Whether a streaming sink keeps its log in the table's folder."""
+    if not spark.catalog.tableExists(name):
+        return False
+    details = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    if not details.get("Location"):
+        return False
+    log = spark._jvm.org.apache.hadoop.fs.Path(details["Location"], "_spark_metadata")
+    return log.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(log)
+
+
+def require_batch_tables(spark: SparkSession, names: Iterable[str]) -> None:
+    """Stop before anything is overwritten if a stream keeps one of these tables.
+
+    An overwrite would delete the sink's log while the stream's checkpoint goes on,
+    and the table could no longer be read.
+    """
+    kept = [name for name in names if is_stream_written(spark, name)]
+    if kept:
+        raise ValueError(f"a stream keeps {', '.join(kept)}: refresh incrementally, or rebuild into a new database "
+                         "with a new checkpoint folder")
+
+
 def refresh_table(df: DataFrame, name: str, *, fmt: str = "parquet", partition_by=None) -> DataFrame:
     """Replace a table's rows and schema with ``df`` and return the table as written.
 
@@ -54,6 +89,9 @@ def refresh_table(df: DataFrame, name: str, *, fmt: str = "parquet", partition_b
     from stored data (lineage is cut and a rerun of a later stage does not
     recompute earlier ones).
     """
+    require_batch_tables(df.sparkSession, [name])
+    if partition_by:  # rows of a partition meet in evenly sized tasks, so files do not multiply with tasks
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
