@@ -145,7 +145,7 @@ def _pieces(docs: DataFrame, id_col: str, text_col: str, length: int, vocabulary
             for at in range(0, whole.num_rows, 512):
                 batch, source, out = whole.slice(at, 512), [], []
                 for k, text in enumerate(batch.column(2).to_pylist()):
-                    ids = shared[0].encode_to_numpy(text or "").astype("<u4").tobytes() + end
+                    ids = shared[0].encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                     for start in range(0, len(ids), 4 * length):
                         piece = ids[start: start + 4 * length]
                         source.append(k)

@@ -7,7 +7,9 @@ import base64
 import tiktoken
 from pyspark.sql import SparkSession
 
-# How the vocabulary's tokenizer splits text before it merges bytes.
+# The one token that the vocabulary's tokenizer finds by name in texts; its id follows the ranked ones.
+END_OF_TEXT = "<|endoftext|>"
+# How the tokenizer splits text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -25,5 +27,6 @@ def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
 
 
 def encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    """The tokenizer of a vocabulary; the names of special tokens are ordinary text to it."""
-    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    """The tokenizer of a vocabulary."""
+    named = {END_OF_TEXT: max(ranks.values()) + 1}
+    return tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=named)
