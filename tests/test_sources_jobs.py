@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from vitalflow.__main__ import main
 from vitalflow.operators import reports
 from vitalflow.plans import jobs
 from vitalflow.plans.layers import Layers
@@ -130,3 +131,34 @@ def test_stream_written_tables_are_not_overwritten(spark, database, tmp_path):
     deliver("3", 3, 10)
     drain(ingest_feed(spark, "registrations", str(landing), table, checkpoint))
     assert read_table(spark, table).count() == 3
+
+
+def test_masked_views_show_no_whole_address(spark, tmp_path, database):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lf.write_all(str(landing))
+    jobs.load_bronze(spark, str(landing), database)
+    jobs.build_silver_gold(spark, database, str(landing))
+    views = jobs.publish_masked_views(spark, database)
+    for row in jobs.masked_view_counts(spark, database, views).collect():
+        table = spark.table(f"{database}.{row.table_name}")
+        assert row.exposed_rows == 0 and row.row_count == table.count() and row.masked_values > 0
+        assert spark.table(f"{database}.{row.view_name}").columns == table.columns
+
+
+def test_delivery_check_reports_every_file_before_it_fails(spark, tmp_path, database, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lf.write_all(str(landing))
+    jobs.load_bronze(spark, str(landing), database)
+    catalog, env = database.rsplit("_", 1)
+    command = ["check", "--landing", str(landing), "--catalog", catalog, "--env", env]
+    assert main(command) == 0
+    (landing / "20260101_late gym_logins+1.csv").write_text("mac_address,gym,login,logout\naa:bb:cc:00:00:01,5,1,2\n")
+    assert main(command) == 1
+    assert "missing\t1" in capsys.readouterr().out
+    report = {r.file_name: r.status for r in spark.table(f"{database}.delivery_report").collect()}
+    assert report.pop("20260101_late gym_logins+1.csv") == "missing"
+    assert len(report) > 3 and set(report.values()) == {"loaded"}
+    jobs.load_bronze(spark, str(landing), database)
+    assert main(command) == 0

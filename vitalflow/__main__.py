@@ -1,13 +1,16 @@
 """Command-line entry point for the scheduled jobs.
 
     spark-submit --py-files vitalflow.zip vitalflow/__main__.py bronze  --landing PATH --catalog NAME --env NAME
+    spark-submit --py-files vitalflow.zip vitalflow/__main__.py check   --landing PATH --catalog NAME --env NAME
     spark-submit --py-files vitalflow.zip vitalflow/__main__.py silver  --landing PATH --catalog NAME --env NAME [--as-of YYYY-MM-DD]
     spark-submit --py-files vitalflow.zip vitalflow/__main__.py run     --landing PATH --catalog NAME --env NAME
     spark-submit --py-files vitalflow.zip vitalflow/__main__.py refresh --landing PATH --catalog NAME --env NAME --checkpoints PATH
 
 ``python -m vitalflow ...`` works the same with a local session.  Each command
 prints the row count of every object it wrote and exits non-zero on failure,
-so a scheduler can stop the next stage.
+so a scheduler can stop the next stage.  ``check`` stores a report on every
+delivered file in table ``delivery_report``, prints the number of files per status
+and exits with 1 when a file is missing from the raw tables or from the folder.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from vitalflow.session import builder
 
 def parse(argv=None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="vitalflow")
-    p.add_argument("command", choices=["bronze", "silver", "run", "refresh"])
+    p.add_argument("command", choices=["bronze", "check", "silver", "run", "refresh"])
     p.add_argument("--landing", required=True, help="landing folder holding the feed files")
     p.add_argument("--catalog", required=True)
     p.add_argument("--env", required=True)
@@ -34,11 +37,19 @@ def parse(argv=None) -> argparse.Namespace:
 
 def main(argv=None) -> int:
     args = parse(argv)
+    from vitalflow.operators.audit import FAILED_DELIVERY
     from vitalflow.plans import jobs
+    from vitalflow.sources.landing import list_landing
     from vitalflow.sources.tables import database_name
 
     spark = builder("vitalflow-" + args.command).getOrCreate()
     db = database_name(args.catalog, args.env)
+    if args.command == "check":
+        report = jobs.check_delivery(spark, list_landing(spark, args.landing), db)
+        counts = {row.status: row["count"] for row in report.groupBy("status").count().collect()}
+        for status, files in sorted(counts.items()):
+            print(f"{status}\t{files}")
+        return int(any(status in counts for status in FAILED_DELIVERY))
     if args.command == "bronze":
         out = jobs.load_bronze(spark, args.landing, db, location=args.location)
     elif args.command == "silver":

@@ -348,3 +348,30 @@ def approx_visitors_per_gym(visits: DataFrame, rsd: float = 0.01) -> DataFrame:
     return visits.filter(F.col("gym").isNotNull()).groupBy("gym").agg(
         F.approx_count_distinct(F.lower(F.col("mac_address")), rsd).cast("long").alias("visitors")
     )
+
+
+# ---------------------------------------------------------------- delivered files
+
+FAILED_DELIVERY = ("missing", "unlisted")
+
+
+def delivered_files(listing: DataFrame, tables: dict[str, DataFrame], folder: str = "landing/") -> DataFrame:
+    """Per feed and file: its listed size, the raw rows that came from it and whether it arrived.
+
+    ``tables`` holds the raw table of each feed.  A listed file without rows is
+    'empty' when it holds no bytes and 'missing' otherwise; rows of a file that
+    is not listed make it 'unlisted'.  Files of other feeds are ignored.
+    """
+    name = F.regexp_extract("path", f"^{re.escape(folder)}([^/]+)$", 1)
+    listed = listing.select(F.explode(file_feeds(name)).alias("feed"), name.alias("file_name"), "size_bytes") \
+        .filter(F.col("feed").isin(*tables) & (F.col("file_name") != "")).withColumn("listed", F.lit(True))
+    # Spark reports file paths with URL escapes, in which a plus sign stands for itself.
+    source = F.url_decode(F.replace(F.regexp_extract("source_file", "([^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+    loaded = reduce(DataFrame.unionAll, [
+        table.groupBy("source_file").agg(F.count(F.lit(1)).alias("row_count"))
+        .select(F.lit(feed).alias("feed"), source.alias("file_name"), "row_count") for feed, table in tables.items()])
+    rows = F.coalesce("row_count", F.lit(0))
+    status = F.when(F.col("listed").isNull(), "unlisted").when(rows > 0, "loaded").when(
+        F.col("size_bytes") == 0, "empty").otherwise("missing")
+    return listed.join(loaded, ["feed", "file_name"], "full").select(
+        "feed", "file_name", "size_bytes", rows.alias("row_count"), status.alias("status"))

@@ -9,7 +9,7 @@ single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.operators.clean import PROFILE_COLUMNS
@@ -114,3 +114,18 @@ def insert_new_keys(target: DataFrame, batch: DataFrame, key: str, *, broadcast_
         known = target_keys.join(F.broadcast(b.select(key).distinct()), key, "left_semi")
         return b.join(known, key, "left_anti")
     return b.join(target_keys, key, "left_anti")
+
+
+def profile_versions(events: DataFrame) -> DataFrame:
+    """Dated profile versions from the change log: ``valid_from`` up to the user's next event, ``valid_to``.
+
+    Of a user's events at one time the last in the log counts, so replays change
+    nothing.  A delete (or an event without a type) ends a version and begins
+    none.  Copies are merged before the users' events are put in order.
+    """
+    values = [c for c in PROFILE_COLUMNS if c not in ("user_id", "updated")]
+    counting = events.filter(F.col("user_id").isNotNull() & F.col("updated").isNotNull()).groupBy("user_id", "updated").agg(
+        F.max(F.struct("offset", "partition", "update_type", *values)).alias("e"))
+    following = F.lead("updated").over(Window.partitionBy("user_id").orderBy("updated"))
+    versions = counting.withColumn("valid_to", following).filter(F.col("e.update_type") != "delete")
+    return versions.select("user_id", F.col("updated").alias("valid_from"), "valid_to", *[F.col(f"e.{c}") for c in values])

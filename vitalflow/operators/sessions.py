@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalflow.operators.intervals import (
@@ -150,3 +150,32 @@ def idle_visits(visits: DataFrame, sessions: DataFrame, users: DataFrame, *,
         visits, w, [("_wmac", "mac_address")], "start_time", "login", "logout",
         bucket_seconds=bucket_seconds, max_buckets=max_buckets,
     )
+
+
+def visit_activity(visits: DataFrame, sessions: DataFrame, registrations: DataFrame, *,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                   max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
+    """One row per distinct closed visit: its length and how much of it its owners spent exercising.
+
+    Every user who ever registered the visit's MAC (case ignored) is an owner.  A
+    workout counts when it begins during the visit; time that several workouts
+    cover counts once, and time after the logout not at all.
+    """
+    visit = ["mac_address", "gym", "login", "logout"]
+    closed = visits.filter(F.col("login") <= F.col("logout")).withColumn("mac_address", F.lower("mac_address")) \
+        .select(*visit).distinct()
+    owners = registrations.select("user_id", F.lower("mac_address").alias("_mac")).dropna().distinct()
+    owned = sessions.join(owners, "user_id").select("_mac", *SESSION_KEY, "start_time", "end_time").distinct()
+    begun = interval_join(owned, closed, [("_mac", "mac_address")], "start_time", "login", "logout",
+                          bucket_seconds=bucket_seconds, max_buckets=max_buckets)
+    end = F.when(F.col("end_time").isNotNull(), F.least("end_time", "logout"))
+    spans = begun.select(*visit, F.struct(*SESSION_KEY).alias("session"), F.unix_seconds("start_time").alias("begin"),
+                         F.unix_seconds(end).alias("end"))
+    # In order of their begin, each workout adds what lies beyond the furthest end so far.
+    before = Window.partitionBy(*visit).orderBy("begin", "end").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.lit(0), F.col("end") - F.greatest("begin", F.max("end").over(before)))
+    none = closed.select(*visit, F.lit(None).cast(spans.schema["session"].dataType).alias("session"), F.lit(0).alias("seconds"))
+    return spans.select(*visit, "session", added.alias("seconds")).unionAll(none).groupBy(*visit).agg(
+        F.count_distinct("session").alias("workouts"), F.sum("seconds").alias("seconds")).select(
+        *visit, "workouts", ((F.unix_seconds("logout") - F.unix_seconds("login")) / 60).alias("minutes_in_gym"),
+        (F.col("seconds") / 60).alias("minutes_exercising"))

@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import logging
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalflow.functions.mac import MASK_SUFFIX
 from vitalflow.operators import audit, changes, clean, privacy, reports, sessions
 from vitalflow.sources import landing as src
 from vitalflow.schemas import TABLES
@@ -112,6 +114,7 @@ def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of
     refresh_table(privacy.tag_columns(summary, "workout_bpm_summary"), t("workout_bpm_summary"), fmt=fmt)
     publish_view(spark, t("gym_summary"), reports.gym_summary_view_sql(database))
     publish_view(spark, t("gym_summary_two_decimals"), reports.gym_summary_view_sql(database, scale=2))
+    publish_masked_views(spark, database)
     quarantine_rejects(spark, env, t(QUARANTINE_TABLE), fmt=fmt)
     return audit.table_counts(spark, SILVER_GOLD_OBJECTS, database).select("table_name", "row_count")
 
@@ -153,6 +156,43 @@ def masked_table(spark: SparkSession, database: str, table: str, reader_groups=(
     return privacy.masked(read_table(spark, qualified(database, table)), reader_groups)
 
 
+MASKED_TABLES = ("registered_users_bz", "gym_logins_bz", "users", "gym_logs")
+
+
+def publish_masked_views(spark: SparkSession, database: str) -> dict[str, str]:
+    """Publish ``<table>_masked`` for each stored table that holds MACs; returns the view of each table.
+
+    The views show all current rows and columns, with the MAC as an unprivileged reader sees it.
+    """
+    views = {table: f"{table}_masked" for table in MASKED_TABLES}
+    for table, view in views.items():
+        columns = ", ".join(f"concat(substring({c}, 1, 8), '{MASK_SUFFIX}') AS {c}" if c == "mac_address" else f"`{c}`"
+                            for c in spark.table(qualified(database, table)).columns)
+        publish_view(spark, qualified(database, view), f"SELECT {columns} FROM {qualified(database, table)}")
+    return views
+
+
+def masked_view_counts(spark: SparkSession, database: str, views: dict[str, str]) -> DataFrame:
+    """Per masked view: its rows, distinct masked values, and rows that show a whole address (always 0)."""
+    mac = F.col("mac_address")
+    return reduce(DataFrame.unionAll, [
+        spark.table(qualified(database, view)).agg(
+            F.count(F.lit(1)).alias("row_count"), F.count_distinct(mac).alias("masked_values"),
+            F.count_if(~mac.endswith(MASK_SUFFIX)).alias("exposed_rows"))
+        .select(F.lit(table).alias("table_name"), F.lit(view).alias("view_name"), "row_count", "masked_values", "exposed_rows")
+        for table, view in views.items()])
+
+
+def check_delivery(spark: SparkSession, listing: DataFrame, database: str, *, fmt: str = "parquet") -> DataFrame:
+    """Store which listed files reached the raw tables as table ``delivery_report``, and return it.
+
+    ``listing`` holds ``path`` and ``size_bytes`` of the landing folder's files.
+    """
+    tables = {feed: read_table(spark, qualified(database, table))
+              for feed, table in zip(("registrations", "gym_logins", "envelopes"), BRONZE_TABLES, strict=True)}
+    return refresh_table(audit.delivered_files(listing, tables), qualified(database, "delivery_report"), fmt=fmt)
+
+
 def delivery_counts(registrations: DataFrame, gym_logins: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Per-check row counts of a delivery as given by the sender: (check_name, expected).
 

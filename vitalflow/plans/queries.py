@@ -232,3 +232,17 @@ def approx_active_devices_per_day(spark: SparkSession, folder: str) -> DataFrame
 def approx_visitors_per_gym(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct visiting devices per gym."""
     return audit.approx_visitors_per_gym(layers(spark, folder).gym_logs)
+
+
+# ---------------------------------------------------------------- histories and activity
+
+
+def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every user's profile with the time span it was valid in."""
+    return changes.profile_versions(layers(spark, folder).profile_changes)
+
+
+def gym_visit_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes in the gym and minutes of them spent exercising, per gym visit."""
+    lay = layers(spark, folder)
+    return sessions.visit_activity(lay.gym_logs, lay.completed_workouts, clean.clean_registrations(lay.registrations))

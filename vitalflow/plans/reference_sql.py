@@ -352,7 +352,39 @@ UNION ALL SELECT 'bpm_x_user_bins', (SELECT count(*) FROM b JOIN ub ON CAST(b.us
 """
 
 # Query name -> reference SQL.
+USER_PROFILE_HISTORY = f"""
+SELECT user_id, updated AS valid_from, valid_to, dob, sex, gender, first_name, last_name, street_address, city, state, zip
+FROM (SELECT *, min(updated) OVER (PARTITION BY user_id ORDER BY updated ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to
+      FROM (SELECT *, row_number() OVER (PARTITION BY user_id, updated ORDER BY "offset" DESC, "partition" DESC,
+                     {", ".join(f"{c} DESC NULLS LAST" for c in ("update_type", "dob", "sex", "gender", "first_name",
+                                "last_name", "street_address", "city", "state", "zip"))}) AS rn
+            FROM ({PROFILE_EVENTS_BODY}) WHERE user_id IS NOT NULL AND updated IS NOT NULL)
+      WHERE rn = 1)
+WHERE update_type <> 'delete'
+"""
+
+# Cuts each visit at every begin and end of a workout and adds up the pieces that lie in one.
+GYM_VISIT_ACTIVITY = f"""
+WITH v AS (SELECT *, row_number() OVER () AS visit FROM (
+             SELECT DISTINCT lower(mac_address) AS mac_address, gym, login, logout FROM ({GYM_LOGS_BODY}) WHERE login <= logout)),
+w AS (SELECT DISTINCT visit, c.user_id, workout_id, session_id, CAST(floor(epoch(start_time)) AS BIGINT) AS s,
+             CAST(floor(epoch(CASE WHEN end_time < logout THEN end_time WHEN end_time >= logout THEN logout END)) AS BIGINT) AS e
+      FROM v JOIN ({CLEAN_REGISTRATIONS}) r ON r.mac_address = v.mac_address
+      JOIN ({COMPLETED_BODY}) c ON c.user_id = r.user_id AND start_time BETWEEN login AND logout),
+cuts AS (SELECT visit, s AS t FROM w UNION SELECT visit, e FROM w WHERE e IS NOT NULL),
+pieces AS (SELECT visit, t, lead(t) OVER (PARTITION BY visit ORDER BY t) AS u FROM cuts),
+busy AS (SELECT visit, sum(u - t) AS seconds FROM (
+           SELECT DISTINCT p.visit, t, u FROM pieces p JOIN w ON w.visit = p.visit AND s <= t AND e >= u) GROUP BY visit),
+n AS (SELECT visit, count(*) AS workouts FROM (SELECT DISTINCT visit, user_id, workout_id, session_id FROM w) GROUP BY visit)
+SELECT mac_address, gym, login, logout, coalesce(workouts, 0) AS workouts,
+       CAST(epoch(logout) - epoch(login) AS DOUBLE) / 60 AS minutes_in_gym,
+       CAST(coalesce(seconds, 0) AS DOUBLE) / 60 AS minutes_exercising
+FROM v LEFT JOIN busy USING (visit) LEFT JOIN n USING (visit)
+"""
+
 REFERENCE_SQL = {
+    "user_profile_history": USER_PROFILE_HISTORY,
+    "gym_visit_activity": GYM_VISIT_ACTIVITY,
     "users": USERS,
     "gym_logs": GYM_LOGS,
     "heart_rate": HEART_RATE,
