@@ -72,6 +72,20 @@ def test_near_components(docs, percent):
     assert near_dedup.near_duplicates(docs).count() == docs.count()
 
 
+def test_near_copies_hidden_in_a_family_of_similar_texts(spark, monkeypatch):
+    # Made-up texts of 100 out of 120 words: any two are about 70 % alike, but the last 10 have a copy that is 90 % alike.
+    random = np.random.default_rng(4)
+    family = [random.permutation(120) for _ in range(300)]
+    sets = {k: set(words[:100].tolist()) for k, words in enumerate(family)}
+    sets |= {k + 10: set(family[k][5:105].tolist()) for k in range(290, 300)}
+    texts = spark.createDataFrame([(k, " ".join(f"w{x}" for x in words)) for k, words in sets.items()], "doc_id long, text string")
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert links == [(k, k + 10) for k in range(290, 300)]
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 2000)  # so that a bucket takes several blocks
+    found = near_dedup.near_duplicates(texts, shingle_words=1, percent=85).where("not kept").collect()
+    assert sorted((r.component_id, r.doc_id) for r in found) == links
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 102), (102, 101), (7, 7)], "a long, b long")
     found = {r.high: r.low for r in components(links).collect()}
