@@ -6,6 +6,8 @@
 2. The lexicon's trie is intersected with Levenshtein automata: a state is the set
    of (trie node, edits so far) that a word's letters can have reached.  States are
    worked out once, so most words leave the automaton after two or three letters.
+   Ordinary words that happen to be near a term are told by their use in harmless
+   texts and left out; the term's other misspellings still match.
 3. Each match is scored by the words around it: a term in quotation marks or after
    a reporting word is a quotation, any other one abuse.
 4. Logistic regression turns a text's counts into a probability.
@@ -34,10 +36,10 @@ _CACHE_WORDS = 200_000
 
 
 class FuzzyLexicon:
-    """Finds words within a few edits of a term; ``terms`` says how many edits each one allows."""
+    """Finds words within a few edits of a term; ``terms`` says how many edits each one allows, ``ordinary`` words match none."""
 
-    def __init__(self, terms: dict[str, int]):
-        self.terms = terms
+    def __init__(self, terms: dict[str, int], ordinary: frozenset[str] = frozenset()):
+        self.terms, self.ordinary = terms, ordinary
         self.children: list[dict[str, int]] = [{}]
         self.end: list[str | None] = [None]
         self.allowed: list[int] = [0]  # most edits that any term below a node allows
@@ -85,6 +87,8 @@ class FuzzyLexicon:
 
     def find(self, word: str) -> tuple[int, str] | None:
         """The nearest term in reach of the word, if there is one, after the edits between them."""
+        if word in self.ordinary:
+            return None
         state = self.start
         for letter in word:
             after = self.steps.get((state, letter))
@@ -120,20 +124,25 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, min_contexts: int = 12, mi
     return [r.word for r in rows]
 
 
-def tell_misspellings(docs: DataFrame, labels: DataFrame, terms: list[str]) -> dict[str, int]:
-    """Edits to allow for each term: none where near misses are ordinary words of harmless texts."""
+def ordinary_words(docs: DataFrame, labels: DataFrame, terms: dict[str, int], max_lift: float = 5.0) -> frozenset[str]:
+    """Words a few edits from a term that harmless texts use about as often as toxic ones, so no misspellings."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, seen, found = FuzzyLexicon({t: edits_for(t) for t in terms}), {}, Counter()
+        lexicon, seen, found = FuzzyLexicon(terms), {}, Counter()
         for batch in batches:
             for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                near = {_match(token, lexicon, seen) for token in (text or "").lower().split()} - {None}
-                found.update((term, label) for edits, term in near if edits)
-        yield pa.RecordBatch.from_arrays([pa.array([t for t, _ in found], pa.string()), pa.array([x for _, x in found], pa.int32()),
-                                          pa.array(list(found.values()), pa.int64())], names=["term", "label", "texts"])
+                near = {_EDGES.sub("", token) for token in set((text or "").lower().split()) if (_match(token, lexicon, seen) or (0,))[0]}
+                found.update((word, label) for word in near)
+        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in found], pa.string()), pa.array([x for _, x in found], pa.int32()),
+                                          pa.array(list(found.values()), pa.int64())], names=["word", "label", "texts"])
 
-    used = docs.join(F.broadcast(labels), "id").select("label", "text").mapInArrow(count, "term string, label int, texts long")
-    harmless = {r.term for r in used.where("label = 0").select("term").distinct().collect()}  # terms of the lexicon at most
-    return {t: 0 if t in harmless else edits_for(t) for t in terms}
+    odds = labels.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).first()
+    if not terms or not odds.toxic or not odds.clean:
+        return frozenset()
+    used = docs.join(F.broadcast(labels), "id").select("label", "text").mapInArrow(count, "word string, label int, texts long")
+    counted = used.groupBy("word").agg(F.sum(F.col("texts") * F.col("label")).alias("toxic"),
+                                       F.sum(F.col("texts") * (1 - F.col("label"))).alias("clean"))
+    shared = counted.where((F.col("clean") > 0) & (F.col("toxic") / odds.toxic < max_lift * F.col("clean") / odds.clean))
+    return frozenset(r.word for r in shared.select("word").collect())  # near misses in the labelled texts at most
 
 
 def _match(token: str, lexicon: FuzzyLexicon, cache: dict) -> tuple[int, str] | None:
@@ -186,12 +195,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     """
     known = written(training_labels(labels, id_col, label_col, training_limit), "training-labels")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    terms = tell_misspellings(rows, known, learn_lexicon(rows, known))
+    terms = {t: edits_for(t) for t in learn_lexicon(rows, known)}
+    ordinary = ordinary_words(rows, known, terms)
     shared: dict = {}  # one automaton and one word cache per Python process
 
     def match(texts: list[bytes]) -> list[pa.Array]:
         if not shared:
-            shared.update(lexicon=FuzzyLexicon(terms), cache={})
+            shared.update(lexicon=FuzzyLexicon(terms, ordinary), cache={})
         found = [context_counts(t.decode(), shared["lexicon"], shared["cache"]) for t in texts]
         return [pa.array(column, pa.int32()) for column in np.array(found, np.int32).reshape(-1, 3).T.copy()]
 
