@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chunk_dedup, exact_dedup, line_dedup, near_dedup, packing, pieces, quality_classifier, toxicity
+from . import chunk_dedup, exact_dedup, line_dedup, near_dedup, packing, periodic_runs, pieces, quality_classifier, secret_scan, toxicity
 from . import quality_rules as quality
 from . import repeated_bytes as repeated_strings
 
@@ -72,3 +72,28 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """How many bytes of each document lie in strings of 400 bytes that occur elsewhere, with a digest of the rest."""
     cut = repeated_strings.drop_repeated_bytes(_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How much each document repeats itself: its runs, the one with most repetitions, and digests of runs and rest."""
+    found = periodic_runs.periodic_runs(docs)
+    most = F.array_min(F.transform("runs", lambda r: F.struct(
+        (-r["length"] / r["period"]).alias("order"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials: those certain alone, and those that belong together."""
+    found = secret_scan.find_secrets(_table(spark, folder, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in secret_scan.CERTAIN]
+    certain = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.CERTAIN))
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
