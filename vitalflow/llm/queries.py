@@ -93,7 +93,8 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in secret_scan.CERTAIN]
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     certain = F.filter("secrets", lambda s: s["kind"].isin(*secret_scan.CERTAIN))
-    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+    return found.select("doc_id", *map(number, secret_scan.CERTAIN), F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
