@@ -11,10 +11,11 @@ hours explodes into a dozen rows on the small side.  Bucketing is monotonic in
 time, so a point inside an interval always shares one of its buckets, and
 since a point has a single bucket no pair is produced twice.
 
-An interval spanning more than ``max_buckets`` buckets is cut into day-wide
-buckets instead, so it takes few rows and still spreads over time.  Its own
-length alone decides, never the size of the table; the join over day-wide
-buckets is left out when no interval is that long.
+The buckets form a grid of several levels, each ``LEVEL_FACTOR`` times wider than the
+one before.  An interval's own length chooses its level, the finest on which it covers
+at most about ``max_buckets`` buckets, so even one that ends in the far future (an end
+time delivered in milliseconds, say) takes few rows.  Points are looked up on the
+levels that occur, usually the finest alone.
 Intervals with a NULL end, or ending before they start, can contain no point
 and are dropped up front.
 """
@@ -30,28 +31,42 @@ from vitalflow.sources.staging import stage
 
 DEFAULT_BUCKET_SECONDS = 900
 DEFAULT_MAX_BUCKETS = 192
-LONG_BUCKET_SECONDS = 86_400
+LEVEL_FACTOR = 192
+# Buckets of 15 minutes, 2 days, a year, 201 years and 38,700 years: the last covers all timestamps with 16 buckets.
+LEVELS = 5
 
 
-def _bucket(ts: Column, bucket_seconds: int) -> Column:
-    return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
+def bucket_micros(bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> list[int]:
+    """Width of a bucket on each level, in microseconds."""
+    return [bucket_seconds * 1_000_000 * LEVEL_FACTOR ** level for level in range(LEVELS)]
 
 
-def _split_intervals(intervals: DataFrame, start: str, end: str, bucket_seconds: int, max_buckets: int):
-    """Intervals with one row per bucket: the short ones, and the long ones over day-wide buckets (or None)."""
+def _bucket(ts: Column, width: int) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(float(width)))
+
+
+def _covered_buckets(intervals: DataFrame, start: str, end: str, bucket_seconds: int, max_buckets: int) -> DataFrame:
+    """Each interval that can hold a point, once per bucket it covers (``_level``, ``_bucket``)."""
     s, e = F.col(start), F.col(end)
-    usable = stage(intervals.filter(s.isNotNull() & e.isNotNull() & (s <= e)))
-    is_long = _bucket(e, bucket_seconds) - _bucket(s, bucket_seconds) >= max_buckets
+    widths = bucket_micros(bucket_seconds)
+    covered = F.struct(F.lit(LEVELS - 1).alias("_level"), _bucket(s, widths[-1]).alias("first"), _bucket(e, widths[-1]).alias("last"))
+    for level in reversed(range(LEVELS - 1)):
+        first, last = _bucket(s, widths[level]), _bucket(e, widths[level])
+        covered = F.when(last - first < max_buckets, F.struct(F.lit(level).alias("_level"), first.alias("first"), last.alias("last"))) \
+            .otherwise(covered)
+    usable = intervals.filter(s.isNotNull() & e.isNotNull() & (s <= e)).withColumn("_covered", covered)
+    return usable.select(*intervals.columns, "_covered._level", F.explode(F.sequence("_covered.first", "_covered.last")).alias("_bucket"))
 
-    def explode(df, seconds):
-        return df.withColumn("_bucket", F.explode(F.sequence(_bucket(s, seconds), _bucket(e, seconds))))
 
-    long_ = usable.filter(is_long)
-    return explode(usable.filter(~is_long), bucket_seconds), None if long_.isEmpty() else explode(long_, LONG_BUCKET_SECONDS)
+def _levels(covered: DataFrame) -> list[int]:
+    """The levels that occur (at most ``LEVELS`` numbers)."""
+    return sorted(covered.agg(F.collect_set("_level")).first()[0])
 
 
-def _key_cond(p: str, i: str, keys: list[tuple[str, str]]) -> list[Column]:
-    return [F.col(f"{p}.{pk}") == F.col(f"{i}.{ik}") for pk, ik in keys]
+def _matches(keys: list[tuple[str, str]], point_time: str, start: str, end: str) -> Column:
+    """Equal keys and a time between both ends, for a point ``_p`` and an interval ``_i``."""
+    same = [F.col(f"_p.{pk}") == F.col(f"_i.{ik}") for pk, ik in keys]
+    return reduce(lambda a, b: a & b, same) & F.col(f"_p.{point_time}").between(F.col(f"_i.{start}"), F.col(f"_i.{end}"))
 
 
 def _pairs(keys) -> list[tuple[str, str]]:
@@ -67,41 +82,29 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys, point_time: str
     Column names of the two sides must not clash (rename first); all columns of
     both sides are returned.  Both interval ends are included.
     """
-    keys = _pairs(keys)
-    short, long_ = _split_intervals(intervals, start, end, bucket_seconds, max_buckets)
-    t = F.col(f"_p.{point_time}")
-    rng = (t >= F.col(f"_i.{start}")) & (t <= F.col(f"_i.{end}"))
-    p = points.filter(F.col(point_time).isNotNull()).withColumn(
-        "_bucket", _bucket(F.col(point_time), bucket_seconds)
-    )
-    out_cols = [F.col(f"_p.{c}") for c in points.columns] + [F.col(f"_i.{c}") for c in intervals.columns]
-    cond = _key_cond("_p", "_i", keys) + [F.col("_p._bucket") == F.col("_i._bucket")]
-    bucketed = p.alias("_p").join(short.alias("_i"), reduce(lambda a, b: a & b, cond) & rng, "inner")
-    if long_ is None:
-        return bucketed.select(*out_cols)
-    days = p.withColumn("_bucket", _bucket(F.col(point_time), LONG_BUCKET_SECONDS)).alias("_p").join(
-        long_.alias("_i"), reduce(lambda a, b: a & b, cond) & rng, "inner"
-    )
-    return bucketed.select(*out_cols).unionByName(days.select(*out_cols))
+    covered = stage(_covered_buckets(intervals, start, end, bucket_seconds, max_buckets))
+    t = F.col(point_time)
+    widths = bucket_micros(bucket_seconds)
+    places = [F.struct(F.lit(level).alias("_level"), _bucket(t, widths[level]).alias("_bucket")) for level in _levels(covered) or [0]]
+    p = points.filter(t.isNotNull())
+    p = p.select(*points.columns, places[0].alias("_at")) if len(places) == 1 else p.withColumn("_at", F.explode(F.array(*places)))
+    cond = _matches(_pairs(keys), point_time, start, end) & (F.col("_p._at._level") == F.col("_i._level")) & (
+        F.col("_p._at._bucket") == F.col("_i._bucket"))
+    return p.alias("_p").join(covered.alias("_i"), cond).select(
+        *[F.col(f"_p.{c}") for c in points.columns], *[F.col(f"_i.{c}") for c in intervals.columns])
 
 
 def points_outside_intervals(points: DataFrame, intervals: DataFrame, keys, point_time: str,
                              start: str, end: str, *, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
                              max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
     """Points (repeats kept) that lie in no interval with equal keys; NULL times and keys included."""
-    keys = _pairs(keys)
-    short, long_ = _split_intervals(intervals, start, end, bucket_seconds, max_buckets)
-    t = F.col(f"_p.{point_time}")
-    rng = (t >= F.col(f"_i.{start}")) & (t <= F.col(f"_i.{end}"))
-    p = points.withColumn("_bucket", _bucket(F.col(point_time), bucket_seconds))
-    cond = _key_cond("_p", "_i", keys) + [F.col("_p._bucket") == F.col("_i._bucket")]
-    step1 = p.alias("_p").join(short.alias("_i"), reduce(lambda a, b: a & b, cond) & rng, "left_anti")
-    if long_ is None:
-        return step1.select(*points.columns)
-    step2 = step1.withColumn("_bucket", _bucket(F.col(point_time), LONG_BUCKET_SECONDS)).alias("_p").join(
-        long_.alias("_i"), reduce(lambda a, b: a & b, cond) & rng, "left_anti"
-    )
-    return step2.select(*points.columns)
+    covered = stage(_covered_buckets(intervals, start, end, bucket_seconds, max_buckets))
+    cond = _matches(_pairs(keys), point_time, start, end) & (F.col("_p._bucket") == F.col("_i._bucket"))
+    left = points
+    for level in _levels(covered):
+        at = left.withColumn("_bucket", _bucket(F.col(point_time), bucket_micros(bucket_seconds)[level]))
+        left = at.alias("_p").join(covered.filter(F.col("_level") == level).alias("_i"), cond, "left_anti").select(*points.columns)
+    return left
 
 
 def intervals_without_points(intervals: DataFrame, points: DataFrame, keys, point_time: str,

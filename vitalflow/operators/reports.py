@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow.functions import utc_date, whole_seconds
+from vitalflow.operators.intervals import DEFAULT_BUCKET_SECONDS, DEFAULT_MAX_BUCKETS, bucket_micros
 from vitalflow.operators.sessions import SESSION_KEY
 
 SUMMARY_COLUMNS = [
@@ -75,45 +76,43 @@ def gym_report(matches: DataFrame, *, scale: int = 0, ordered: bool = True) -> D
     return out.orderBy(*GYM_ORDER) if ordered else out
 
 
-def gym_summary_view_sql(database: str, *, scale: int = 0, bucket_seconds: int = 900,
-                         max_buckets: int = 192) -> str:
+def gym_summary_view_sql(database: str, *, scale: int = 0, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                         max_buckets: int = DEFAULT_MAX_BUCKETS) -> str:
     """SELECT text of the gym report over the stored ``users``, ``completed_workouts`` and ``gym_logs``.
 
     Published as a view, it is recomputed on every read.  It states the same
     plan as :func:`gym_report` over
-    :func:`vitalflow.operators.sessions.workouts_in_visits`: visits cut into
-    time buckets joined to workouts on (MAC, bucket) with the exact range test;
-    visits spanning more than ``max_buckets`` are cut into days.
+    :func:`vitalflow.operators.sessions.workouts_in_visits`: visits cut into the
+    time buckets of :mod:`vitalflow.operators.intervals`, joined to workouts on
+    (MAC, level, bucket) with the exact range test.
     """
-    db = database
-    us = bucket_seconds * 1_000_000
+    widths = [f"{float(width):.1f}D" for width in bucket_micros(bucket_seconds)]
+    levels = " ".join(f"WHEN floor(unix_micros(logout) / {width}) - floor(unix_micros(login) / {width}) < {max_buckets} THEN {level}"
+                      for level, width in enumerate(widths[:-1]))
     return f"""
 WITH w AS (
-  SELECT u.mac_address AS wmac, c.workout_id, c.session_id, c.start_time, c.end_time,
-         floor(unix_micros(c.start_time) / {us}) AS b, floor(unix_micros(c.start_time) / 86400000000) AS d
-  FROM {db}.completed_workouts c JOIN {db}.users u ON CAST(c.user_id AS BIGINT) = u.user_id
+  SELECT u.mac_address AS wmac, c.workout_id, c.session_id, c.start_time, c.end_time, g.level,
+         floor(unix_micros(c.start_time) / g.width) AS bucket
+  FROM {database}.completed_workouts c JOIN {database}.users u ON CAST(c.user_id AS BIGINT) = u.user_id
+  LATERAL VIEW posexplode(array({', '.join(widths)})) g AS level, width
   WHERE c.start_time IS NOT NULL
 ),
 v AS (
-  SELECT mac_address, gym, login, logout,
-         floor(unix_micros(login) / {us}) AS b0, floor(unix_micros(logout) / {us}) AS b1
-  FROM {db}.gym_logs WHERE login IS NOT NULL AND logout IS NOT NULL AND login <= logout
+  SELECT mac_address, gym, login, logout, CASE {levels} ELSE {len(widths) - 1} END AS level
+  FROM {database}.gym_logs WHERE login <= logout
 ),
-vb AS (SELECT v.*, t.b FROM v LATERAL VIEW explode(sequence(b0, b1)) t AS b WHERE b1 - b0 < {max_buckets}),
-vl AS (SELECT v.*, t.d FROM v
-  LATERAL VIEW explode(sequence(floor(unix_micros(login) / 86400000000), floor(unix_micros(logout) / 86400000000))) t AS d
-  WHERE b1 - b0 >= {max_buckets}),
-m AS (
-  SELECT vb.mac_address, vb.gym, vb.login, vb.logout, w.workout_id, w.session_id, w.start_time, w.end_time
-  FROM vb JOIN w ON w.wmac = vb.mac_address AND w.b = vb.b AND w.start_time BETWEEN vb.login AND vb.logout
-  UNION ALL
-  SELECT vl.mac_address, vl.gym, vl.login, vl.logout, w.workout_id, w.session_id, w.start_time, w.end_time
-  FROM vl JOIN w ON w.wmac = vl.mac_address AND w.d = vl.d AND w.start_time BETWEEN vl.login AND vl.logout
+b AS (
+  SELECT v.*, element_at(array({', '.join(widths)}), level + 1) AS width FROM v
+),
+vb AS (
+  SELECT b.*, t.bucket FROM b
+  LATERAL VIEW explode(sequence(floor(unix_micros(login) / width), floor(unix_micros(logout) / width))) t AS bucket
 )
 SELECT date_from_unix_date(CAST(floor(unix_seconds(login) / 86400) AS INT)) AS date,
        gym, mac_address, workout_id, session_id,
        CAST(round(CAST(unix_seconds(logout) - unix_seconds(login) AS DOUBLE) / 60, {scale}) AS DOUBLE) AS minutes_in_gym,
        CAST(round(CAST(unix_seconds(end_time) - unix_seconds(start_time) AS DOUBLE) / 60, {scale}) AS DOUBLE) AS minutes_exercising
-FROM m
+FROM vb JOIN w ON w.wmac = vb.mac_address AND w.level = vb.level AND w.bucket = vb.bucket
+              AND w.start_time BETWEEN vb.login AND vb.logout
 ORDER BY date, gym, mac_address, session_id
 """

@@ -12,6 +12,7 @@ from vitalflow.operators.intervals import (
     intervals_without_points,
     points_outside_intervals,
 )
+from vitalflow.operators.shares import join_in_shares
 
 SESSION_KEY = ["user_id", "workout_id", "session_id"]
 
@@ -45,9 +46,13 @@ def unpaired_events(workouts: DataFrame) -> DataFrame:
 
 
 def readings_with_owner(readings: DataFrame, users: DataFrame) -> DataFrame:
-    """Attach the registering user to each reading; unknown devices vanish, shared ones fan out."""
+    """Attach the registering user to each reading; unknown devices vanish, shared ones fan out.
+
+    One device may hold a large share of all readings, so they are joined in shares
+    (see :func:`vitalflow.operators.shares.join_in_shares`).
+    """
     u = users.select("user_id", F.col("device_id").alias("_dev"))
-    return readings.join(u, readings["device_id"] == u["_dev"], "inner").select(
+    return join_in_shares(readings.select("device_id", "time", "heartrate"), u, "device_id", "_dev").select(
         "user_id", "device_id", "time", "heartrate"
     )
 
@@ -112,7 +117,7 @@ def readings_outside_workouts(readings: DataFrame, users: DataFrame, sessions: D
     )
     devs = (users.select(F.col("device_id").alias("_udev")).filter(F.col("_udev").isNotNull()).distinct()
             .withColumn("_known", F.lit(True)))
-    flagged = outside.join(devs, outside["device_id"] == devs["_udev"], "left")
+    flagged = join_in_shares(outside, devs, "device_id", "_udev", "left")
     reason = F.when(F.col("_known").isNull(), F.lit("unknown_device")).otherwise(F.lit("outside_sessions"))
     return flagged.select("device_id", "time", "heartrate", reason.alias("reason"))
 
