@@ -76,10 +76,9 @@ def test_latest_with_ties_keeps_ties_and_null_groups(spark):
 def test_insert_new_keys_never_updates_and_replay_adds_nothing(spark):
     target = spark.createDataFrame([(1, "old")], "user_id long, v string")
     batch = spark.createDataFrame([(1, "new"), (2, "b"), (None, "n")], "user_id long, v string")
-    new = changes.insert_new_keys(target, batch, "user_id")
+    new = changes.insert_new_keys(target, batch, ["user_id"])
     assert new.collect() == [(2, "b")]
     merged = target.unionByName(new)
-    assert changes.insert_new_keys(merged, batch, "user_id").count() == 0
+    assert changes.insert_new_keys(merged, batch, ["user_id"]).count() == 0
     assert sorted(merged.collect()) == [(1, "old"), (2, "b")]
     assert merged.filter(F.col("user_id") == 1).first().v == "old"
-    assert changes.insert_new_keys(target, batch, "user_id", broadcast_batch_keys=True).collect() == [(2, "b")]

@@ -54,8 +54,7 @@ def test_batch_jobs_and_rerun(spark, tmp_path, database):
     assert support.rows_of_spark(two) == support.rows_of_spark(reports.gym_report(
         sessions.workouts_in_visits(lay_visits, lay_sessions, lay_users), scale=2))
     # The envelope table is laid out by topic, and a topic filter prunes partitions.
-    loc = os.path.join(str(tmp_path), "db", "kafka_multiplex_bz")
-    assert any(d.startswith("topic=bpm") for d in os.listdir(loc))
+    assert t("kafka_multiplex_bz").where("topic = 'bpm'").select(F.input_file_name().contains("/topic=bpm/")).distinct().collect() == [(True,)]
     plan = t("kafka_multiplex_bz").filter(F.col("topic") == "workout")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(topic" in plan
 

@@ -87,17 +87,19 @@ def test_streaming_silver_tables_equal_batch(spark, delivered):
 
 def test_profile_state_ignores_late_older_events(spark, delivered):
     database, ck, full = delivered
-    changes_table = f"{database}.profile_changes"
+    state = f"{database}.profile_state"
     for _ in range(2):
-        drain(run_profile_state(spark, f"{database}.kafka_multiplex_bz", changes_table, f"{ck}/state",
+        drain(run_profile_state(spark, f"{database}.kafka_multiplex_bz", state, f"{ck}/state",
                                 max_files_per_trigger=1))
-    got = current_profiles(spark, changes_table)
+    got = current_profiles(spark, state)
     want = changes.apply_changes(clean.profile_changes(src.read_envelopes(spark, full)))
     assert support.rows_of_spark(got) == support.rows_of_spark(want)
     assert sorted(r.last_name for r in got.collect()) == ["Bee", "Second"]
-    publish_current_profiles(spark, f"{database}.user_profile_live", changes_table)
+    stored = read_table(spark, state)
+    assert stored.count() == stored.select("user_id").distinct().count() == 2  # one row per user
+    publish_current_profiles(spark, f"{database}.user_profile_live", state)
     assert support.rows_of_spark(spark.table(f"{database}.user_profile_live")) == support.rows_of_spark(want)
-    snap = snapshot_profiles(spark, changes_table, f"{database}.user_profile")
+    snap = snapshot_profiles(spark, state, f"{database}.user_profile")
     assert support.rows_of_spark(snap) == support.rows_of_spark(want)
 
 

@@ -96,24 +96,14 @@ def latest_with_ties(df: DataFrame, keys: list[str], time_col: str = "time") ->
     return a.join(b, cond, "left_semi").select(*[F.col(f"_a.{c}") for c in df.columns])
 
 
-def insert_new_keys(target: DataFrame, batch: DataFrame, key: str, *, broadcast_batch_keys: bool = False) -> DataFrame:
-    """Batch rows whose ``key`` is not in ``target``: the rows an insert-only merge appends.
+def insert_new_keys(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Batch rows whose ``keys`` are not in ``target``: the rows an insert-only merge appends.
 
     NULL keys are dropped and the batch keeps one row per key (callers reduce
     it first); appending the result to the target never updates a known key,
     and appending it again adds nothing.
-
-    With ``broadcast_batch_keys`` (for a batch whose key count the caller has
-    measured to be small) the batch keys are broadcast and the target's key
-    column is probed where it lies, so the large target is never shuffled;
-    only the few known keys found meet the batch in a second, small join.
     """
-    b = batch.filter(F.col(key).isNotNull())
-    target_keys = target.select(key).filter(F.col(key).isNotNull())
-    if broadcast_batch_keys:
-        known = target_keys.join(F.broadcast(b.select(key).distinct()), key, "left_semi")
-        return b.join(known, key, "left_anti")
-    return b.join(target_keys, key, "left_anti")
+    return batch.dropna(subset=keys).join(target.select(*keys), keys, "left_anti").select(*batch.columns)
 
 
 def profile_versions(events: DataFrame) -> DataFrame:

@@ -18,12 +18,12 @@ from vitalflow.functions.mac import MASK_SUFFIX
 from vitalflow.operators import audit, changes, clean, privacy, reports, sessions
 from vitalflow.sources import landing as src
 from vitalflow.schemas import TABLES
+from vitalflow.sources.keyed import write_keyed
 from vitalflow.sources.tables import (
     ensure_tagged_table,
     require_batch_tables,
     database_name,
     ensure_database,
-    ensure_table,
     publish_view,
     qualified,
     read_table,
@@ -31,7 +31,7 @@ from vitalflow.sources.tables import (
 )
 from vitalflow.streaming.common import drain
 from vitalflow.streaming.ingest import FEED_TABLES, ingest_feed
-from vitalflow.streaming.profiles import run_profile_state, snapshot_profiles
+from vitalflow.streaming.profiles import merge_profiles, run_profile_state, snapshot_profiles
 from vitalflow.streaming.silver import stream_gym_logs, stream_heart_rate, stream_workouts
 from vitalflow.streaming.users_cdc import run_users_cdc
 
@@ -92,7 +92,7 @@ def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of
 
     if not users_table_ready:
         users = changes.one_registration_per_user(clean.clean_registrations(regs))
-        refresh_table(privacy.tag_columns(users, "users"), t("users"), fmt=fmt)
+        write_keyed(privacy.tag_columns(users, "users"), t("users"), "user_id", fmt=fmt)
     users = read_table(spark, t("users"))
     if streamed_silver:
         profile, workouts, hr = read_table(spark, t("user_profile")), read_table(spark, t("workouts")), read_table(
@@ -120,12 +120,6 @@ def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of
 
 
 QUARANTINE_TABLE = "payload_rejects"
-# The change table of the incremental profile state: latest event per user as of each micro-batch.
-_PROFILE_CHANGES_DDL = (
-    "user_id int, ts double, `offset` bigint, `partition` bigint, update_type string, dob string, sex string, "
-    "gender string, first_name string, last_name string, street_address string, city string, state string, "
-    "zip int, updated timestamp, batch_id bigint"
-)
 
 
 def _table_ddl(table: str, partition_by=None) -> str:
@@ -231,9 +225,12 @@ def refresh_incremental(spark: SparkSession, landing: str, database: str, checkp
     """
     ensure_database(spark, database, location)
     root = checkpoints.rstrip("/")
-    for table in (*BRONZE_TABLES, "users"):
+    for table in BRONZE_TABLES:
         parts = ENVELOPE_PARTITIONING if table == "kafka_multiplex_bz" else None
         ensure_tagged_table(spark, qualified(database, table), _table_ddl(table, parts), fmt=fmt, partition_by=parts)
+    if not spark.catalog.tableExists(qualified(database, "users")):
+        none = spark.createDataFrame([], TABLES["users"])
+        write_keyed(privacy.tag_columns(none, "users"), qualified(database, "users"), "user_id", fmt=fmt)
     for feed, (table, _) in FEED_TABLES.items():
         drain(ingest_feed(spark, feed, landing, qualified(database, table), f"{root}/{feed}",
                           max_files_per_trigger=max_files_per_trigger, fmt=fmt, max_file_age=max_file_age))
@@ -256,7 +253,7 @@ def _stream_silver(spark: SparkSession, database: str, root: str, fmt: str) -> N
     drain(stream_gym_logs(spark, t("gym_logins_bz"), t("gym_logs"), f"{root}/gym_logs", fmt=fmt))
     drain(stream_workouts(spark, t("kafka_multiplex_bz"), t("workouts"), f"{root}/workouts", fmt=fmt))
     drain(stream_heart_rate(spark, t("kafka_multiplex_bz"), t("heart_rate"), f"{root}/heart_rate", fmt=fmt))
-    ensure_table(spark, t("user_profile_changes"), _PROFILE_CHANGES_DDL, fmt=fmt)
-    drain(run_profile_state(spark, t("kafka_multiplex_bz"), t("user_profile_changes"), f"{root}/user_profile",
-                            fmt=fmt))
-    snapshot_profiles(spark, t("user_profile_changes"), t("user_profile"), fmt=fmt)
+    if not spark.catalog.tableExists(t("user_profile_state")):
+        merge_profiles(spark, clean.profile_changes(read_table(spark, t("kafka_multiplex_bz")).limit(0)), t("user_profile_state"), fmt=fmt)
+    drain(run_profile_state(spark, t("kafka_multiplex_bz"), t("user_profile_state"), f"{root}/user_profile", fmt=fmt))
+    snapshot_profiles(spark, t("user_profile_state"), t("user_profile"), fmt=fmt)

@@ -1,21 +1,21 @@
 """Catalog tables and views: the sinks of the jobs.
 
-Tables are Parquet by default (the format is an argument).  Without a
-transactional table format an overwrite is not atomic and a reader can see a
-partial append; jobs therefore write each table once per run, and incremental
-writers only append rows whose keys are new, so a replayed batch adds nothing.
+Tables are Parquet by default (the format is an argument).  Every refresh writes the
+new rows to a folder of their own, beside the old ones, and then switches the table's
+name over in the catalog.  A write that fails half-way leaves the old table as it
+was, and a query may read the table that its result replaces.  The folders of earlier
+versions stay until the storage's retention rule removes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.operators.changes import insert_new_keys
 from vitalflow.operators.privacy import tag_columns
-from vitalflow.sources.staging import stage
 
 
 def database_name(catalog: str, env: str) -> str:
@@ -33,19 +33,26 @@ def qualified(database: str | None, name: str) -> str:
     return f"{database}.{name}" if database else name
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for rows of the table ``name``, in its database's storage location."""
+    database, _, table = name.rpartition(".")
+    root = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{root.rstrip('/')}/{table}-{uuid.uuid4().hex}"
+
+
 def ensure_table(spark: SparkSession, name: str, schema: str, *, fmt: str = "parquet", partition_by=None) -> None:
     """Create an empty table with this schema (and partition columns, listed last) if it does not exist."""
     if spark.catalog.tableExists(name):
         return
     parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {fmt}{parts}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING {fmt}{parts} LOCATION '{new_folder(spark, name)}'")
 
 
 def ensure_tagged_table(spark: SparkSession, name: str, schema: str, *, fmt: str = "parquet", partition_by=None) -> None:
     """As :func:`ensure_table`, with the personal-data tags of the table's columns."""
     if not spark.catalog.tableExists(name):
         empty = tag_columns(spark.createDataFrame([], schema), name.rpartition(".")[2])
-        writer = empty.write.format(fmt)
+        writer = empty.write.format(fmt).option("path", new_folder(spark, name))
         (writer.partitionBy(*partition_by) if partition_by else writer).saveAsTable(name)
 
 
@@ -82,23 +89,34 @@ def require_batch_tables(spark: SparkSession, names: Iterable[str]) -> None:
                          "with a new checkpoint folder")
 
 
-def refresh_table(df: DataFrame, name: str, *, fmt: str = "parquet", partition_by=None) -> DataFrame:
+def refresh_table(df: DataFrame, name: str, *, fmt: str = "parquet", partition_by=None,
+                  properties: Mapping[str, object] | None = None) -> DataFrame:
     """Replace a table's rows and schema with ``df`` and return the table as written.
 
     Later stages read the returned table, not ``df``, so each stage starts
     from stored data (lineage is cut and a rerun of a later stage does not
     recompute earlier ones).
     """
-    require_batch_tables(df.sparkSession, [name])
+    spark = df.sparkSession
+    staged, previous = f"{name}__staged", f"{name}__previous"
+    if not spark.catalog.tableExists(name) and spark.catalog.tableExists(previous):
+        spark.sql(f"ALTER TABLE {previous} RENAME TO {name}")  # an earlier run stopped between the two renames
+    require_batch_tables(spark, [name])
     if partition_by:  # rows of a partition meet in evenly sized tasks, so files do not multiply with tasks
         df = df.hint("rebalance", *[F.col(c) for c in partition_by])
-    writer = df.write.mode("overwrite").format(fmt).option("overwriteSchema", "true")
+    writer = df.write.mode("overwrite").format(fmt).option("path", new_folder(spark, name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    spark = df.sparkSession
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    writer.saveAsTable(staged)
+    if properties:
+        listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+        spark.sql(f"ALTER TABLE {staged} SET TBLPROPERTIES ({listed})")
+    spark.sql(f"DROP TABLE IF EXISTS {previous}")
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} RENAME TO {previous}")
+    spark.sql(f"ALTER TABLE {staged} RENAME TO {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {previous}")
+    return read_table(spark, name)
 
 
 def append_table(df: DataFrame, name: str, *, fmt: str = "parquet", partition_by=None) -> None:
@@ -110,32 +128,6 @@ def append_table(df: DataFrame, name: str, *, fmt: str = "parquet", partition_by
     df.sparkSession.catalog.refreshTable(name)
 
 
-# Batches with at most this many keys are merged by broadcasting their keys (a measured bound).
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
-def insert_new(spark: SparkSession, batch: DataFrame, table: str, key: str, *, fmt: str = "parquet",
-               broadcast_keys_limit: int = BROADCAST_KEYS_LIMIT) -> None:
-    """Insert-only merge: append the batch rows whose ``key`` the table lacks.
-
-    The batch must hold one row per key.  Known keys are never updated or
-    deleted, and merging the same batch again appends nothing.  Safe for one
-    writer at a time; the anti-join reads the table's files as listed before
-    the append starts.  The batch is staged and its keys counted: a small
-    batch probes the table's key column through a broadcast instead of
-    shuffling the whole table.
-    """
-    if not spark.catalog.tableExists(table):
-        batch.filter(batch[key].isNotNull()).write.mode("overwrite").format(fmt).saveAsTable(table)
-    else:
-        spark.catalog.refreshTable(table)
-        staged = stage(batch)
-        small = staged.count() <= broadcast_keys_limit
-        new_rows = insert_new_keys(spark.table(table), staged, key, broadcast_batch_keys=small)
-        new_rows.write.mode("append").format(fmt).saveAsTable(table)
-    spark.catalog.refreshTable(table)
-
-
 def publish_view(spark: SparkSession, name: str, select_sql: str) -> None:
     """Publish a named view whose query text is recomputed on every read."""
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select_sql}")
