@@ -9,23 +9,36 @@ _START = 8  # bytes compared at once before the expansion begins
 
 
 def _suffix_array(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the (circular) suffixes in order of their first ``length`` bytes, and where the first eight change."""
+    """Places of the (circular) suffixes in order of their first ``length`` bytes, and where the first eight change.
+
+    A suffix's rank is the place of the first suffix that equals it so far.  Each round joins
+    as many ranks as fit into one key, and sorts only suffixes that are still tied.
+    """
     n = len(data)
     around = np.resize(data, n + _START).astype(np.uint64)
     head = np.zeros(n, np.uint64)
     for k in range(_START):
         head = (head << np.uint64(8)) | around[k: n + k]
     order = np.argsort(head)
-    changes = np.append(True, head[order[1:]] != head[order[:-1]])
-    ranks, width, starts = np.empty(n, np.int64), _START, changes
-    while True:
-        ranks[order] = np.cumsum(starts) - 1
-        if width >= length or starts.all():
-            return order, changes
-        pair = ranks * n + np.roll(ranks, -width)
-        order = np.argsort(pair)
-        starts = np.append(True, pair[order[1:]] != pair[order[:-1]])
-        width *= 2
+    starts = np.append(True, head[order[1:]] != head[order[:-1]])
+    changes = starts.copy()
+    ranks, width = np.empty(n, np.uint64), _START
+    ranks[order] = np.flatnonzero(starts)[np.cumsum(starts) - 1]
+    bits = n.bit_length()
+    joined = 64 // bits
+    while width < length:
+        tied = np.flatnonzero(~(starts & np.append(starts[1:], True)))
+        suffixes = order[tied]
+        key = np.zeros(len(tied), np.uint64)
+        for k in range(joined):
+            key = (key << np.uint64(bits)) | ranks.take(suffixes + k * width, mode="wrap")
+        by_key = np.argsort(key)
+        key, suffixes = key[by_key], suffixes[by_key]
+        order[tied] = suffixes
+        starts[tied] = first = np.append(True, key[1:] != key[:-1])[:len(tied)]
+        ranks[suffixes] = tied[np.flatnonzero(first)[np.cumsum(first) - 1]]
+        width *= joined
+    return order, changes
 
 
 def repeated_strings(data: np.ndarray, length: int) -> np.ndarray:
@@ -51,13 +64,15 @@ def repeated_strings(data: np.ndarray, length: int) -> np.ndarray:
         if not len(left):
             break
         sizes = right - left
+        single, several = longer[left[sizes == 1]], sizes > 1  # one suffix stays one and needs no sorting
+        left, sizes = left[several], sizes[several]
         row = np.repeat(np.arange(len(left)), sizes)
         at = np.arange(len(row)) + np.repeat(left - np.cumsum(sizes) + sizes, sizes)
         by_place = np.argsort(longer[at])
         places, part = longer[at][by_place], (row * 256 + before[at])[by_place]
-        last = np.append(part[1:] != part[:-1], True)
-        first = np.append(True, last[:-1])
-        left, right = places[first], places[last] + 1
+        change = part[1:] != part[:-1]
+        first, last = np.append(True, change)[:len(part)], np.append(change, True)[:len(part)]
+        left, right = np.append(places[first], single), np.append(places[last], single) + 1
         new = ~border[right]
         left, right = left[new], right[new]
         border[right] = True

@@ -37,7 +37,7 @@ from .spans import cut_spans, text_version
 
 ANCHOR = 64
 _PLACE = np.uint64((1 << 28) - 1)
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 
 
 def segments(text: bytes, length: int) -> tuple[np.ndarray, ...]:
