@@ -69,9 +69,13 @@ def encoded_pieces(spark: SparkSession, folder: str, model: str | None = None) -
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How many bytes of each document lie in strings of 400 bytes that occur elsewhere, with a digest of the rest."""
+    """How many bytes of each document lie in strings of 400 bytes that occur elsewhere, with a digest and the text of the rest.
+
+    A cut may fall inside a character; what is left of it shows as U+FFFD in the text.
+    """
     cut = repeated_strings.drop_repeated_bytes(_table(spark, folder, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                      F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def repetition_report(docs: DataFrame) -> DataFrame:
