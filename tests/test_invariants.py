@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalflow.plans.layers import Layers
-from vitalflow.schemas import conform, table_schema
+from vitalflow.schemas import conform, conversion_losses, table_schema
 from vitalflow.sources.snapshot import read_feed
 
 import support
@@ -67,3 +67,12 @@ def test_conform_projects_casts_and_fails_on_missing(spark):
     assert out.columns == ["user_id", "device_id", "mac_address", "registration_timestamp"]
     row = out.first()
     assert (row.user_id, row.device_id, row.registration_timestamp) == (1, 5, None)
+
+
+def test_conversion_losses_count_values_that_do_not_fit(spark):
+    df = spark.createDataFrame([(" 7 ", "2026-01-01", 1.0), ("x", None, 2.0), (None, "soon", 3.0), ("8", "2026-02-30", 4.0)],
+                               "a string, b string, extra double")
+    assert [tuple(r) for r in conversion_losses(df, "b date, a int").collect()] == [("b", "date", 3, 2), ("a", "int", 3, 1)]
+    assert [tuple(r) for r in conversion_losses(df.limit(0), "a int").collect()] == [("a", "int", 0, 0)]
+    with pytest.raises(ValueError, match="missing_one"):
+        conversion_losses(df, "a int, missing_one int")

@@ -161,3 +161,19 @@ def test_delivery_check_reports_every_file_before_it_fails(spark, tmp_path, data
     assert len(report) > 3 and set(report.values()) == {"loaded"}
     jobs.load_bronze(spark, str(landing), database)
     assert main(command) == 0
+
+
+def test_count_check_stores_its_report_before_it_fails(spark, tmp_path, database, capsys):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    lf.write_all(str(landing))
+    jobs.load_bronze(spark, str(landing), database)
+    catalog, env = database.rsplit("_", 1)
+    command = ["counts", "--landing", str(landing), "--catalog", catalog, "--env", env, "--expected",
+               "registrations=5", "gym_logins=3", "user_info=4", "workout=2", "bpm=42"]
+    actual = {r.check_name: r.actual for r in jobs.check_counts(spark, {}, database).collect()}
+    command[-3] = f"user_info={actual['user_info']}"
+    assert main(command) == 0
+    assert main([*command[:-1], "bpm=40"]) == 1
+    assert "bpm\t40\t42\tfailed" in capsys.readouterr().out
+    assert {r.check_name for r in spark.table(f"{database}.count_report").where("not passed").collect()} == {"bpm"}

@@ -82,7 +82,7 @@ def test_streaming_silver_tables_equal_batch(spark, delivered):
     pairs = [("heart_rate", clean.heart_rate(env)), ("workouts", clean.workout_events(env)),
              ("gym_logs", clean.gym_visits(src.read_gym_logins(spark, full)))]
     for name, batch in pairs:
-        assert support.rows_of_spark(read_table(spark, f"{database}.{name}")) == support.rows_of_spark(batch), name
+        assert support.rows_of_spark(read_table(spark, f"{database}.{name}").drop("day")) == support.rows_of_spark(batch), name
 
 
 def test_profile_state_ignores_late_older_events(spark, delivered):
@@ -103,27 +103,14 @@ def test_profile_state_ignores_late_older_events(spark, delivered):
     assert support.rows_of_spark(snap) == support.rows_of_spark(want)
 
 
-def test_refresh_incremental_runs_and_reruns(spark, tmp_path, database):
-    arrive = tmp_path / "arrive2"
-    arrive.mkdir()
-    ck = str(tmp_path / "ck_refresh")
-    results = []
-    for wave in ([], FIRST, SECOND, []):
-        lf.write_all(str(arrive), wave)
-        results.append({r.table_name: r.row_count for r in jobs.refresh_incremental(spark, str(arrive), database, ck).collect()})
-    assert results[0]["users"] == 0 and results[0]["workout_bpm_summary"] == 0   # nothing landed yet
-    assert results[2] == results[3]                          # a run with no new file changes nothing
-    assert results[3]["users"] == 3 and results[3]["workout_bpm"] == 31 and results[3]["user_profile"] == 2
-
-
-def test_refresh_with_streamed_silver_equals_full_rebuild(spark, tmp_path, database):
+def test_incremental_refresh_equals_full_rebuild(spark, tmp_path, database):
     arrive = tmp_path / "arrive3"
     arrive.mkdir()
     ck = str(tmp_path / "ck_streamed")
     results = []
     for wave in ([], FIRST, SECOND, []):
         lf.write_all(str(arrive), wave)
-        out = jobs.refresh_incremental(spark, str(arrive), database, ck, streamed_silver=True)
+        out = jobs.refresh_incremental(spark, str(arrive), database, ck)
         results.append({r.table_name: r.row_count for r in out.collect()})
     assert results[0]["heart_rate"] == 0 and results[0]["users"] == 0
     assert results[2] == results[3]

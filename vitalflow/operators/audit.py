@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalflow import schemas
 from vitalflow.functions import is_json_object, parse_json, utc_date, utc_date_of_seconds, week_part
+from vitalflow.operators.sessions import SESSION_KEY
 from vitalflow.sources.staging import stage
 
 # ---------------------------------------------------------------- table counts
@@ -113,9 +114,14 @@ def join_match_counts(workout_bpm: DataFrame, sessions: DataFrame, bins: DataFra
     sums of per-key products, so a key with many rows on both sides never
     materialises its pairs.  Keys compare as bigint; NULL keys never match.
     """
-    keys = ("user_id", "workout_id", "session_id")
+    return session_match_counts(workout_bpm.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("readings")), sessions, bins)
+
+
+def session_match_counts(per_session: DataFrame, sessions: DataFrame, bins: DataFrame) -> DataFrame:
+    """The counts of :func:`join_match_counts` from the number of ``readings`` per session."""
+    keys = SESSION_KEY
     as_long = [F.col(c).cast("long").alias(c) for c in keys]
-    b_keys = stage(workout_bpm.select(*as_long).groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    b_keys = stage(per_session.select(*as_long, F.col("readings").alias("n")))
     s_keys = sessions.select(*as_long).groupBy(*keys).agg(F.count(F.lit(1)).alias("m"))
     bx = b_keys.join(s_keys, list(keys)).agg(F.sum(F.col("n") * F.col("m")).alias("row_count"))
     b_users = b_keys.groupBy(F.col("user_id").alias("u")).agg(F.sum("n").alias("n"))
@@ -274,6 +280,11 @@ def replayed_envelopes(envelopes: DataFrame, file_col: str = "file_name") -> Dat
     )
 
 
+def with_file_name(rows: DataFrame) -> DataFrame:
+    """Raw rows with the name of the file they came from, without its folders."""
+    return rows.withColumn("file_name", F.regexp_extract("source_file", r"([^/]*)$", 1))
+
+
 def payload_rejects(envelopes: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Heart-rate, workout and profile messages whose payload is unusable, with the reason.
 

@@ -15,6 +15,7 @@ from vitalflow.functions import (
     epoch_text_to_seconds,
     epoch_text_to_timestamp,
     parse_json,
+    utc_date,
     utc_date_of_seconds,
     week_part,
 )
@@ -31,6 +32,14 @@ def with_calendar_keys(envelopes: DataFrame, ts_col: str = "timestamp") -> DataF
     return envelopes.withColumns({"date": d, "week_part": week_part(d)})
 
 
+DAY = "day"
+
+
+def with_day(df: DataFrame, time: str = "time") -> DataFrame:
+    """The frame with the UTC day of each row's time, to partition by."""
+    return df.withColumn(DAY, utc_date(time))
+
+
 def clean_registrations(registrations: DataFrame) -> DataFrame:
     """Type raw registration rows: bigint user id (trimmed), lower-case MAC, timestamp.
 

@@ -17,6 +17,23 @@ GYM_COLUMNS = ["date", "gym", "mac_address", "workout_id", "session_id", "minute
 GYM_ORDER = ["date", "gym", "mac_address", "session_id"]
 
 
+def session_heart_rates(workout_bpm: DataFrame, *by: str) -> DataFrame:
+    """Lowest, highest and total heart rate and number of readings per session (and per ``by`` column).
+
+    Rows of several days or batches can be put together later, see :func:`merge_heart_rates`.
+    """
+    return workout_bpm.groupBy(*SESSION_KEY, *by).agg(
+        F.min("heartrate").alias("min_bpm"), F.max("heartrate").alias("max_bpm"),
+        F.sum("heartrate").alias("total_bpm"), F.count("heartrate").alias("readings"))
+
+
+def merge_heart_rates(parts: DataFrame) -> DataFrame:
+    """One row per session from several rows of :func:`session_heart_rates`."""
+    return parts.groupBy(*SESSION_KEY).agg(
+        F.min("min_bpm").alias("min_bpm"), F.max("max_bpm").alias("max_bpm"),
+        F.sum("total_bpm").alias("total_bpm"), F.sum("readings").alias("readings"))
+
+
 def workout_bpm_summary(workout_bpm: DataFrame, sessions: DataFrame, bins: DataFrame) -> DataFrame:
     """Min / mean / max heart rate and reading count per session, with demographics.
 
@@ -28,14 +45,12 @@ def workout_bpm_summary(workout_bpm: DataFrame, sessions: DataFrame, bins: DataF
     row k times leaves min, max and mean unchanged and multiplies the count.
     Users without a live profile and sessions without readings give no row.
     """
-    per_session = workout_bpm.groupBy(
-        F.col("user_id").alias("_u"), F.col("workout_id").alias("_w"), F.col("session_id").alias("_s")
-    ).agg(
-        F.min("heartrate").alias("min_bpm"),
-        F.max("heartrate").alias("max_bpm"),
-        F.sum("heartrate").alias("_sum"),
-        F.count("heartrate").alias("_cnt"),
-    )
+    return summarize_sessions(session_heart_rates(workout_bpm), sessions, bins)
+
+
+def summarize_sessions(heart_rates: DataFrame, sessions: DataFrame, bins: DataFrame) -> DataFrame:
+    """The report of :func:`workout_bpm_summary` from one row of heart rates per session."""
+    per_session = heart_rates.withColumnsRenamed(dict(zip(SESSION_KEY, ("_u", "_w", "_s"), strict=True)))
     k = sessions.groupBy(*SESSION_KEY).agg(F.count(F.lit(1)).alias("_k"))
     joined = per_session.join(
         k,
@@ -49,9 +64,9 @@ def workout_bpm_summary(workout_bpm: DataFrame, sessions: DataFrame, bins: DataF
     return out.select(
         "user_id", "workout_id", "session_id", "age_group", "gender", "city", "state",
         "min_bpm",
-        (F.col("_sum") / F.col("_cnt")).alias("avg_bpm"),
+        (F.col("total_bpm") / F.col("readings")).alias("avg_bpm"),
         "max_bpm",
-        (F.col("_cnt") * F.col("_k")).cast("long").alias("num_recordings"),
+        (F.col("readings") * F.col("_k")).cast("long").alias("num_recordings"),
     )
 
 

@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 
 from vitalflow.functions.mac import MASK_SUFFIX
 from vitalflow.operators import audit, changes, clean, privacy, reports, sessions
+from vitalflow.operators.clean import DAY, with_day
+from vitalflow.operators.erasure import without_deleted_users
+from vitalflow.plans.by_day import refresh_workout_readings
 from vitalflow.sources import landing as src
 from vitalflow.schemas import TABLES
 from vitalflow.sources.keyed import write_keyed
+from vitalflow.sources.staging import stage
 from vitalflow.sources.tables import (
     ensure_tagged_table,
     require_batch_tables,
@@ -32,7 +36,7 @@ from vitalflow.sources.tables import (
 from vitalflow.streaming.common import drain
 from vitalflow.streaming.ingest import FEED_TABLES, ingest_feed
 from vitalflow.streaming.profiles import merge_profiles, run_profile_state, snapshot_profiles
-from vitalflow.streaming.silver import stream_gym_logs, stream_heart_rate, stream_workouts
+from vitalflow.streaming.silver import stream_gym_logs, stream_heart_rate, stream_payload_rejects, stream_workouts
 from vitalflow.streaming.users_cdc import run_users_cdc
 
 log = logging.getLogger(__name__)
@@ -70,52 +74,54 @@ def load_bronze(spark: SparkSession, landing: str, database: str, *, fmt: str =
     return audit.table_counts(spark, BRONZE_TABLES, database).select("table_name", "row_count")
 
 
-def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of=None, fmt: str = "parquet",
-                      users_table_ready: bool = False, streamed_silver: bool = False) -> DataFrame:
+def build_silver_gold(spark: SparkSession, database: str, landing: str, *, as_of=None, fmt: str = "parquet") -> DataFrame:
     """Build every cleaned table and both reports from the raw tables, in dependency order.
 
     Each table replaces its earlier rows; later stages read the stored tables.
-    ``gym_summary`` is published as a view recomputed on each read.  With
-    ``users_table_ready`` the users table is left as an incremental merge
-    keeps it; with ``streamed_silver`` so are gym_logs, workouts, heart_rate
-    and user_profile, which their streams keep current.  Returns
+    ``gym_summary`` is published as a view recomputed on each read.  Returns
     (table_name, row_count) for every object built.
     """
     def t(name: str) -> str:
         return qualified(database, name)
 
-    if not streamed_silver:
-        require_batch_tables(spark, [t(name) for name in SILVER_GOLD_OBJECTS if name != "gym_summary"])
-    regs = read_table(spark, t("registered_users_bz"))
-    logins = read_table(spark, t("gym_logins_bz"))
+    require_batch_tables(spark, [t(name) for name in SILVER_GOLD_OBJECTS if name != "gym_summary"])
     env = read_table(spark, t("kafka_multiplex_bz"))
+    users = changes.one_registration_per_user(clean.clean_registrations(read_table(spark, t("registered_users_bz"))))
+    write_keyed(privacy.tag_columns(users, "users"), t("users"), "user_id", fmt=fmt)
+    visits = clean.gym_visits(read_table(spark, t("gym_logins_bz")))
+    refresh_table(privacy.tag_columns(visits, "gym_logs"), t("gym_logs"), fmt=fmt)
+    profile = changes.apply_changes(clean.profile_changes(env))
+    refresh_table(privacy.tag_columns(profile, "user_profile"), t("user_profile"), fmt=fmt)
+    refresh_table(clean.workout_events(env), t("workouts"), fmt=fmt)
+    refresh_table(with_day(clean.heart_rate(env)), t("heart_rate"), fmt=fmt, partition_by=[DAY])
+    quarantine_rejects(spark, env, t(QUARANTINE_TABLE), fmt=fmt)
+    return build_joined(spark, database, landing, as_of=as_of, fmt=fmt)
+
+
+def build_joined(spark: SparkSession, database: str, landing: str, *, as_of=None, fmt: str = "parquet") -> DataFrame:
+    """Bring the tables that pair or join rows, and the reports, up to date with the cleaned tables.
+
+    Readings are joined to workouts for changed days only; the report is put together
+    from one stored row per day and session.  ``join_match_counts`` tells how many readings
+    each of the report's joins keeps.
+    """
+    def t(name: str) -> str:
+        return qualified(database, name)
 
-    if not users_table_ready:
-        users = changes.one_registration_per_user(clean.clean_registrations(regs))
-        write_keyed(privacy.tag_columns(users, "users"), t("users"), "user_id", fmt=fmt)
-    users = read_table(spark, t("users"))
-    if streamed_silver:
-        profile, workouts, hr = read_table(spark, t("user_profile")), read_table(spark, t("workouts")), read_table(
-            spark, t("heart_rate"))
-    else:
-        refresh_table(privacy.tag_columns(clean.gym_visits(logins), "gym_logs"), t("gym_logs"), fmt=fmt)
-        profile = changes.apply_changes(clean.profile_changes(env))
-        profile = refresh_table(privacy.tag_columns(profile, "user_profile"), t("user_profile"), fmt=fmt)
-        workouts = refresh_table(clean.workout_events(env), t("workouts"), fmt=fmt)
-        hr = refresh_table(clean.heart_rate(env), t("heart_rate"), fmt=fmt)
-    bins = refresh_table(privacy.tag_columns(clean.user_bins(profile, as_of=as_of), "user_bins"), t("user_bins"), fmt=fmt)
-    completed = refresh_table(sessions.pair_sessions(workouts), t("completed_workouts"), fmt=fmt)
-
-    readings = hr.select("device_id", "time", "heartrate")
-    wb = refresh_table(sessions.workout_readings(readings, users, completed), t("workout_bpm"), fmt=fmt)
+    bins = clean.user_bins(read_table(spark, t("user_profile")), as_of=as_of)
+    bins = refresh_table(privacy.tag_columns(bins, "user_bins"), t("user_bins"), fmt=fmt)
+    completed = refresh_table(sessions.pair_sessions(read_table(spark, t("workouts"))), t("completed_workouts"), fmt=fmt)
+    days = refresh_workout_readings(spark, t("heart_rate"), read_table(spark, t("users")), completed, t("workout_bpm"), fmt=fmt)
+    log.info("computed %d days of workout readings", len(days))
     refresh_table(clean.date_lookup(src.read_calendar(spark, landing)), t("date_lookup"), fmt=fmt)
 
-    summary = reports.workout_bpm_summary(wb, completed, bins)
+    heart_rates = stage(reports.merge_heart_rates(read_table(spark, t("workout_bpm_sessions"))))
+    summary = reports.summarize_sessions(heart_rates, completed, bins)
     refresh_table(privacy.tag_columns(summary, "workout_bpm_summary"), t("workout_bpm_summary"), fmt=fmt)
+    refresh_table(audit.session_match_counts(heart_rates, completed, bins), t("join_match_counts"), fmt=fmt)
     publish_view(spark, t("gym_summary"), reports.gym_summary_view_sql(database))
     publish_view(spark, t("gym_summary_two_decimals"), reports.gym_summary_view_sql(database, scale=2))
     publish_masked_views(spark, database)
-    quarantine_rejects(spark, env, t(QUARANTINE_TABLE), fmt=fmt)
     return audit.table_counts(spark, SILVER_GOLD_OBJECTS, database).select("table_name", "row_count")
 
 
@@ -124,7 +130,7 @@ QUARANTINE_TABLE = "payload_rejects"
 
 def _table_ddl(table: str, partition_by=None) -> str:
     """Column list of a table with its partition columns moved last, as the stored layout has them."""
-    cols = [c.strip() for c in TABLES[table].split(",")]
+    cols = [c.strip() for c in TABLES[table].split(",")] + [f"{DAY} date"] * (partition_by == (DAY,))
     if partition_by:
         cols = [c for c in cols if c.split()[0] not in partition_by] + [
             c for p in partition_by for c in cols if c.split()[0] == p]
@@ -133,8 +139,7 @@ def _table_ddl(table: str, partition_by=None) -> str:
 
 def quarantine_rejects(spark: SparkSession, envelopes: DataFrame, table: str, *, fmt: str = "parquet") -> DataFrame:
     """Write the raw messages whose payload is unusable, with the reason, to a quarantine table."""
-    named = envelopes.withColumn("file_name", F.regexp_extract(F.col("source_file"), r"([^/]*)$", 1))
-    return refresh_table(audit.payload_rejects(named), table, fmt=fmt)
+    return refresh_table(audit.payload_rejects(audit.with_file_name(envelopes)), table, fmt=fmt)
 
 
 def run(spark: SparkSession, landing: str, catalog: str, env: str, *, location: str | None = None,
@@ -187,6 +192,41 @@ def check_delivery(spark: SparkSession, listing: DataFrame, database: str, *, fm
     return refresh_table(audit.delivered_files(listing, tables), qualified(database, "delivery_report"), fmt=fmt)
 
 
+def check_counts(spark: SparkSession, expected, database: str, *, fmt: str = "parquet") -> DataFrame:
+    """Store how the raw tables' row counts compare with the expected ones as table ``count_report``, and return it."""
+    return refresh_table(audit.expect_counts(spark, expected, database), qualified(database, "count_report"), fmt=fmt)
+
+
+def erase_deleted_users(spark: SparkSession, database: str, landing: str, *, as_of=None, fmt: str = "parquet") -> DataFrame:
+    """Remove what is known of users who deleted their profile, and build all other tables again.
+
+    Returns the rows erased and kept per raw table and, for messages, per topic.  A second run
+    erases nothing.  The raw tables must have been loaded in batch.  Files of earlier table
+    versions still hold the erased rows until the storage's retention rule removes them.
+    """
+    names = [qualified(database, table) for table in BRONZE_TABLES]
+    require_batch_tables(spark, names)
+
+    def counts(column: str) -> DataFrame:
+        tables = [read_table(spark, name) for name in names]
+        return stage(reduce(DataFrame.unionAll, [
+            df.groupBy((F.col("topic") if "topic" in df.columns else F.lit(None).cast("string")).alias("topic"))
+            .agg(F.count(F.lit(1)).alias(column)).select(F.lit(table).alias("table_name"), "topic", column)
+            for table, df in zip(BRONZE_TABLES, tables, strict=True)]))
+
+    before = counts("rows_before")
+    kept = without_deleted_users(*(read_table(spark, name) for name in names))
+    for table, name, df in zip(BRONZE_TABLES, names, kept, strict=True):
+        parts = ENVELOPE_PARTITIONING if table == "kafka_multiplex_bz" else None
+        refresh_table(privacy.tag_columns(df, table), name, fmt=fmt, partition_by=parts)
+    after = counts("rows_kept").withColumnsRenamed({"table_name": "_table", "topic": "_topic"})
+    build_silver_gold(spark, database, landing, as_of=as_of, fmt=fmt)
+    same = (F.col("table_name") == F.col("_table")) & F.col("topic").eqNullSafe(F.col("_topic"))
+    kept_rows = F.coalesce("rows_kept", F.lit(0))
+    return before.join(after, same, "left").select(
+        "table_name", "topic", (F.col("rows_before") - kept_rows).alias("rows_erased"), kept_rows.alias("rows_kept"))
+
+
 def delivery_counts(registrations: DataFrame, gym_logins: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Per-check row counts of a delivery as given by the sender: (check_name, expected).
 
@@ -209,51 +249,37 @@ def delivery_counts(registrations: DataFrame, gym_logins: DataFrame, envelopes:
 
 def refresh_incremental(spark: SparkSession, landing: str, database: str, checkpoints: str, *,
                         as_of=None, max_files_per_trigger: int = 1000, fmt: str = "parquet",
-                        location: str | None = None, max_file_age: str = src.ANY_AGE,
-                        streamed_silver: bool = False) -> DataFrame:
-    """One incremental run: ingest new files, stream new users in, rebuild the rest.
+                        location: str | None = None, max_file_age: str = src.ANY_AGE) -> DataFrame:
+    """One incremental run: ingest new files and bring every table up to date with them.
 
     Each feed's file stream appends only files it has not seen (tracked by its
-    checkpoint under ``checkpoints``) and drains; the users stream then inserts
-    only unknown user ids and drains; the other cleaned tables and both
-    reports are rebuilt from the raw tables.  With ``streamed_silver`` the
-    row-wise silver tables (gym_logs, workouts, heart_rate) and the current
-    profiles are kept by their own checkpointed streams instead, so a run
-    parses only the newly landed rows; the tables that join or pair rows are
-    rebuilt from them.  A run that finds no new file changes no count.
+    checkpoint under ``checkpoints``) and drains.  Further streams insert unknown user ids,
+    merge profile changes, and parse the new visits, workout events, readings and rejects,
+    so a run parses only newly landed rows.  Heart rates per workout are then
+    computed again for the days that changed.  A run that finds no new file changes nothing.
     Returns (table_name, row_count) for every object.
     """
-    ensure_database(spark, database, location)
-    root = checkpoints.rstrip("/")
-    for table in BRONZE_TABLES:
-        parts = ENVELOPE_PARTITIONING if table == "kafka_multiplex_bz" else None
-        ensure_tagged_table(spark, qualified(database, table), _table_ddl(table, parts), fmt=fmt, partition_by=parts)
-    if not spark.catalog.tableExists(qualified(database, "users")):
-        none = spark.createDataFrame([], TABLES["users"])
-        write_keyed(privacy.tag_columns(none, "users"), qualified(database, "users"), "user_id", fmt=fmt)
-    for feed, (table, _) in FEED_TABLES.items():
-        drain(ingest_feed(spark, feed, landing, qualified(database, table), f"{root}/{feed}",
-                          max_files_per_trigger=max_files_per_trigger, fmt=fmt, max_file_age=max_file_age))
-    drain(run_users_cdc(spark, qualified(database, "registered_users_bz"), qualified(database, "users"),
-                        f"{root}/users"))
-    if streamed_silver:
-        _stream_silver(spark, database, root, fmt)
-    return build_silver_gold(spark, database, landing, as_of=as_of, fmt=fmt, users_table_ready=True,
-                             streamed_silver=streamed_silver)
-
-
-def _stream_silver(spark: SparkSession, database: str, root: str, fmt: str) -> None:
-    """Drain the streams that keep the row-wise silver tables and the current profiles."""
     def t(name: str) -> str:
         return qualified(database, name)
 
-    for table in ("gym_logs", "workouts", "heart_rate"):
-        if table in TABLES:
-            ensure_tagged_table(spark, t(table), _table_ddl(table), fmt=fmt)
-    drain(stream_gym_logs(spark, t("gym_logins_bz"), t("gym_logs"), f"{root}/gym_logs", fmt=fmt))
-    drain(stream_workouts(spark, t("kafka_multiplex_bz"), t("workouts"), f"{root}/workouts", fmt=fmt))
-    drain(stream_heart_rate(spark, t("kafka_multiplex_bz"), t("heart_rate"), f"{root}/heart_rate", fmt=fmt))
+    ensure_database(spark, database, location)
+    root = checkpoints.rstrip("/")
+    for table in (*BRONZE_TABLES, "gym_logs", "workouts", "heart_rate"):
+        parts = {"kafka_multiplex_bz": ENVELOPE_PARTITIONING, "heart_rate": (DAY,)}.get(table)
+        ensure_tagged_table(spark, t(table), _table_ddl(table, parts), fmt=fmt, partition_by=parts)
+    if not spark.catalog.tableExists(t("users")):
+        write_keyed(privacy.tag_columns(spark.createDataFrame([], TABLES["users"]), "users"), t("users"), "user_id", fmt=fmt)
     if not spark.catalog.tableExists(t("user_profile_state")):
-        merge_profiles(spark, clean.profile_changes(read_table(spark, t("kafka_multiplex_bz")).limit(0)), t("user_profile_state"), fmt=fmt)
+        none = clean.profile_changes(spark.createDataFrame([], TABLES["kafka_multiplex_bz"]))
+        merge_profiles(spark, none, t("user_profile_state"), fmt=fmt)
+    for feed, (table, _) in FEED_TABLES.items():
+        drain(ingest_feed(spark, feed, landing, t(table), f"{root}/{feed}",
+                          max_files_per_trigger=max_files_per_trigger, fmt=fmt, max_file_age=max_file_age))
+    drain(run_users_cdc(spark, t("registered_users_bz"), t("users"), f"{root}/users"))
     drain(run_profile_state(spark, t("kafka_multiplex_bz"), t("user_profile_state"), f"{root}/user_profile", fmt=fmt))
     snapshot_profiles(spark, t("user_profile_state"), t("user_profile"), fmt=fmt)
+    for stream, source, table in ((stream_gym_logs, "gym_logins_bz", "gym_logs"), (stream_workouts, "kafka_multiplex_bz", "workouts"),
+                                  (stream_heart_rate, "kafka_multiplex_bz", "heart_rate"),
+                                  (stream_payload_rejects, "kafka_multiplex_bz", QUARANTINE_TABLE)):
+        drain(stream(spark, t(source), t(table), f"{root}/{table}", fmt=fmt))
+    return build_joined(spark, database, landing, as_of=as_of, fmt=fmt)

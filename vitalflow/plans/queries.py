@@ -7,11 +7,14 @@ Keyword arguments expose the options of the underlying operators.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalflow.operators import audit, changes, clean, privacy, sessions
 from vitalflow.plans.layers import Layers
+from vitalflow.schemas import TYPED_FEEDS, conversion_losses
 from vitalflow.sources.snapshot import read_feed
 
 
@@ -246,3 +249,10 @@ def gym_visit_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Minutes in the gym and minutes of them spent exercising, per gym visit."""
     lay = layers(spark, folder)
     return sessions.visit_activity(lay.gym_logs, lay.completed_workouts, clean.clean_registrations(lay.registrations))
+
+
+def schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per column of the four raw feeds: how many values it holds, and how many do not fit its declared type."""
+    return reduce(DataFrame.unionAll, [
+        conversion_losses(read_feed(spark, folder, feed), schema).select(F.lit(feed).alias("feed"), "*")
+        for feed, schema in TYPED_FEEDS.items()])

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # Landing feeds, bound by position (CSV) or by name (JSON lines).
 REGISTRATION_FEED = "user_id string, device_id bigint, mac_address string, registration_timestamp string"
@@ -19,6 +19,16 @@ CALENDAR_FEED = (
     "dayofmonth string, dayofyear string, week_part string"
 )
 
+# The same feeds with each value's own type; the feeds deliver many numbers and dates as text.
+TYPED_FEEDS = {
+    "registrations": "user_id bigint, device_id bigint, mac_address string, registration_timestamp bigint",
+    "gym_logins": "mac_address string, gym bigint, login bigint, logout bigint",
+    "envelopes": "key bigint, value string, topic string, partition int, offset bigint, timestamp bigint",
+    "calendar_days": (
+        "date date, week int, year int, month int, dayofweek int, dayofmonth int, dayofyear int, week_part string"
+    ),
+}
+
 # Payloads carried in an envelope's ``value``.
 BPM_PAYLOAD = "device_id BIGINT, time BIGINT, heartrate DOUBLE"
 WORKOUT_PAYLOAD = "user_id INT, workout_id INT, timestamp DOUBLE, action STRING, session_id INT"
@@ -88,15 +98,37 @@ def conform(df: DataFrame, schema: StructType | str, *, safe: bool = True) -> Da
     NULL (``try_cast``); otherwise a bad value fails the query.  Field metadata
     of the declared schema (column tags) is attached to the output.
     """
+    cols = []
+    for f in _declared(df, schema).fields:
+        c = F.col(f"`{f.name}`")
+        c = c.try_cast(f.dataType) if safe else c.cast(f.dataType)
+        cols.append(c.alias(f.name, metadata=f.metadata or {}))
+    return df.select(*cols)
+
+
+def _declared(df: DataFrame, schema: StructType | str) -> StructType:
+    """The declared schema, once the frame is known to have all of its columns."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise ValueError(f"frame lacks declared column(s): {', '.join(missing)}")
-    cols = []
-    for f in schema.fields:
-        c = F.col(f"`{f.name}`")
-        c = c.try_cast(f.dataType) if safe else c.cast(f.dataType)
-        cols.append(c.alias(f.name, metadata=f.metadata or {}))
-    return df.select(*cols)
+    return schema
+
+
+def conversion_losses(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """What :func:`conform` makes of a frame, in one pass: a row per declared column.
+
+    ``values_given`` counts its non-NULL values and ``values_lost`` those that do not
+    convert to ``data_type`` and become NULL.
+    """
+    fields = _declared(df, schema).fields
+    typed = conform(df.withColumns({f"_given_{i}": F.col(f"`{f.name}`") for i, f in enumerate(fields)}),
+                    StructType([*fields, *(StructField(f"_given_{i}", df.schema[f.name].dataType)
+                                           for i, f in enumerate(fields))]))
+    rows = F.array(*[F.struct(
+        F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+        F.count(f"_given_{i}").alias("values_given"), (F.count(f"_given_{i}") - F.count(f"`{f.name}`")).alias("values_lost"))
+        for i, f in enumerate(fields)])
+    return typed.agg(rows.alias("columns")).select(F.inline("columns"))

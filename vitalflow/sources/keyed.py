@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from vitalflow.operators.changes import insert_new_keys
 from vitalflow.sources.staging import stage
-from vitalflow.sources.tables import new_folder, read_table, refresh_table
+from vitalflow.sources.tables import read_table, refresh_table, replace_partitions
 
 PART = "key_part"
 DEFAULT_PARTS = 32
@@ -84,11 +84,5 @@ def merge_by_key(spark: SparkSession, batch: DataFrame, name: str, merge: Callab
     table = read_table(spark, name)
     both = table.filter(F.col(PART).isin(touched)).unionByName(batch.select(*table.columns))
     merged = merge(both.drop(PART)).withColumn(PART, key_part(key, _layout(spark, name)[1]))
-    folder = new_folder(spark, name)
-    merged.select(*table.columns).repartition(PART).write.format(fmt).partitionBy(PART).save(folder)
-    stored = {r.partition for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    for part in touched:
-        place = f"PARTITION ({PART} = {part}) {'SET ' if f'{PART}={part}' in stored else ''}LOCATION '{folder}/{PART}={part}'"
-        spark.sql(f"ALTER TABLE {name} {'' if f'{PART}={part}' in stored else 'ADD '}{place}")
-    spark.catalog.refreshTable(name)
+    replace_partitions(merged, name, PART, touched, fmt=fmt)
     return sorted(touched)

@@ -119,6 +119,29 @@ def refresh_table(df: DataFrame, name: str, *, fmt: str = "parquet", partition_b
     return read_table(spark, name)
 
 
+def replace_partitions(df: DataFrame, name: str, column: str, values: Iterable[object], *, fmt: str = "parquet") -> None:
+    """Replace the partitions ``values`` of a table by the rows of ``df``, which holds rows of no other partition.
+
+    Each partition is switched to its new folder in one step, so a reader sees it before or
+    after, never half-way.  One that gets no row is taken off the table.
+    """
+    spark = df.sparkSession
+    columns = spark.table(name).columns
+    folder = new_folder(spark, name)
+    df.select(*columns).hint("rebalance", F.col(column)).write.format(fmt).partitionBy(column).save(folder)
+    written = spark.read.schema(df.select(*columns).schema).format(fmt).load(folder)
+    filled = {str(r[0]) for r in written.select(column).distinct().collect()}  # no more than ``values``
+    stored = {r.partition for r in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    for value in map(str, values):
+        part, place = f"PARTITION ({column} = '{value}')", f"LOCATION '{folder}/{column}={value}'"
+        known = f"{column}={value}" in stored
+        if value in filled:
+            spark.sql(f"ALTER TABLE {name} {part} SET {place}" if known else f"ALTER TABLE {name} ADD {part} {place}")
+        elif known:
+            spark.sql(f"ALTER TABLE {name} DROP {part}")
+    spark.catalog.refreshTable(name)
+
+
 def append_table(df: DataFrame, name: str, *, fmt: str = "parquet", partition_by=None) -> None:
     """Append rows to a table, creating it on first use."""
     writer = df.write.mode("append").format(fmt)
