@@ -34,8 +34,9 @@ def test_only_changed_days_are_computed(spark, database):
         return [day.day for day in days]
 
     hours = [(device, at(day, hour), 60.0 + hour) for device in (10, 20, 30) for day in (1, 2, 3, 4) for hour in (0, 9, 23)]
-    refresh_table(read(hours + [(10, None, 70.0)]), readings, partition_by=["day"])
-    assert refresh() == [1, 2, 3, 4]
+    odd = [(10, None, 70.0), (20, dt.datetime(8000, 1, 1), 71.0), (20, dt.datetime(7000, 1, 1), 72.0), (10, dt.datetime(1980, 1, 1), 73.0)]
+    refresh_table(read(hours + odd), readings, partition_by=["day"])
+    assert refresh() == [1, 1, 2, 3, 4, 31]               # broken times share the first and the last partition
     assert refresh() == []
 
     def files():
@@ -44,7 +45,7 @@ def test_only_changed_days_are_computed(spark, database):
     before = files()
     append_table(read([(10, at(1, 9), 99.0), (10, at(6), 50.0)]), readings, partition_by=["day"])  # late, and a new day
     assert refresh() == [1, 6]
-    assert len(before & files()) == 3                     # the other days' files stay in place
+    assert len(before & files()) == 4                     # the other days' files stay in place
     workouts.append((1, 3, 3, at(4, 8), at(4, 10)))       # a late workout
     assert refresh() == [4]
     users.append((3, 30, "c"))                            # a registration without workouts

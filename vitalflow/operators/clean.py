@@ -6,7 +6,7 @@ frames and streaming frames alike and stays inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalflow import schemas
@@ -33,11 +33,19 @@ def with_calendar_keys(envelopes: DataFrame, ts_col: str = "timestamp") -> DataF
 
 
 DAY = "day"
+# Times outside these days come from broken clocks or wrong units; they share the first or last partition.
+FIRST_DAY, LAST_DAY = "2000-01-01", "2099-12-31"
+
+
+def day_of(time: str) -> Column:
+    """The partition of a time: its UTC day, held between the first and the last day that tables keep apart."""
+    day, first, last = utc_date(time), F.lit(FIRST_DAY).cast("date"), F.lit(LAST_DAY).cast("date")
+    return F.when(day < first, first).when(day > last, last).otherwise(day)
 
 
 def with_day(df: DataFrame, time: str = "time") -> DataFrame:
-    """The frame with the UTC day of each row's time, to partition by."""
-    return df.withColumn(DAY, utc_date(time))
+    """The frame with the partition of each row's time."""
+    return df.withColumn(DAY, day_of(time))
 
 
 def clean_registrations(registrations: DataFrame) -> DataFrame:

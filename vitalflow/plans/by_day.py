@@ -16,9 +16,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.functions import utc_date
 from vitalflow.operators import reports, sessions
-from vitalflow.operators.clean import DAY, with_day
+from vitalflow.operators.clean import DAY, day_of, with_day
 from vitalflow.operators.intervals import interval_join
 from vitalflow.sources.staging import stage
 from vitalflow.sources.tables import read_table, refresh_table, replace_partitions
@@ -27,7 +26,7 @@ _DAY_SECONDS = 86_400
 
 
 def _midnight(day: Column) -> Column:
-    return F.timestamp_seconds(F.unix_date(day) * _DAY_SECONDS)
+    return F.timestamp_seconds(F.unix_date(day).cast("long") * _DAY_SECONDS)
 
 
 def _total(value: Column) -> Column:
@@ -40,7 +39,7 @@ def day_versions(readings: DataFrame, device_sessions: DataFrame) -> DataFrame:
     days = stage(per_file.groupBy(DAY).agg(_total(F.xxhash64("file", "count")).alias("files")))
     workouts = device_sessions.select(
         F.lit(0).alias("_w"), F.xxhash64(*device_sessions.columns).alias("workout"),
-        _midnight(utc_date("start_time")).alias("from"), F.col("end_time").alias("to"))
+        _midnight(day_of("start_time")).alias("from"), _midnight(day_of("end_time")).alias("to"))
     overlapping = interval_join(days.select(DAY, F.lit(0).alias("_d"), _midnight(F.col(DAY)).alias("midnight")), workouts,
                                 [("_d", "_w")], "midnight", "from", "to", bucket_seconds=_DAY_SECONDS)
     per_day = overlapping.groupBy(DAY).agg(_total(F.col("workout")).alias("workouts"), F.count(F.lit(1)).alias("n"))
