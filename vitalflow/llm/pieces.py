@@ -5,14 +5,16 @@ suffix array.  A binary search for every piece of the vocabulary finds the range
 of suffixes that begin with it, which gives all places of all pieces at once.
 These edges are put in order of position.  Then the words are relaxed: in each of
 them the two neighbouring spans whose union is the best-ranked edge are joined,
-in all words at the same time, until no edge joins neighbours.  Characters
-without a piece become bytes.
+in all words at the same time, until no edge joins neighbours.  A long word, such as a
+line of a language without spaces, is relaxed on its own with a queue of edges, best
+first, so its time grows in proportion.  Characters without a piece become bytes.
 
 Words recur, so each Python process keeps the ids of a bounded number of them.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 
 import numpy as np
@@ -28,6 +30,7 @@ SPACE = "▁"  # stands for a space
 # Pieces hold the space sign only at their start and never hold a line break.
 _WORDS = re.compile(f"{SPACE}+[^{SPACE}\n]*|\n|[^{SPACE}\n]+")
 _CACHE_WORDS = 300_000
+_LONG_WORD = 200
 _NONE = np.iinfo(np.int32).max
 
 
@@ -62,6 +65,34 @@ class PieceEncoder:
             np.repeat(self.ids[found], counts)
         return table
 
+    def relax_long(self, table: np.ndarray, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and ends of the spans that the letters from ``first`` to ``last`` are joined to."""
+        n = last - first
+        end, before = list(range(1, n + 1)), list(range(-1, n - 1))  # of the span that starts at a letter
+        table = table[first:last]
+        pairs = np.flatnonzero(table[:n - 1, 2] != _NONE)
+        queue = list(zip(self.rank[table[pairs, 2]].tolist(), pairs.tolist(), (pairs + 2).tolist(), strict=True))
+        heapq.heapify(queue)
+
+        def add(a: int, b: int) -> None:
+            if b - a <= self.width and (piece := table[a, b - a]) != _NONE:
+                heapq.heappush(queue, (int(self.rank[piece]), a, b))
+
+        while queue:
+            _, a, b = heapq.heappop(queue)
+            middle = end[a]
+            if not 0 < middle < n or end[middle] != b:  # one of the two spans has grown or is gone
+                continue
+            end[a], end[middle] = b, 0
+            if b < n:
+                before[b] = a
+                add(a, end[b])
+            if a:
+                add(before[a], b)
+        ends = np.array(end)
+        starts = np.flatnonzero(ends)
+        return starts + first, ends[starts] + first
+
     def learn(self, words: list[str]) -> None:
         """Encode new words and keep their ids."""
         text = "\0".join(words) + "\0"  # a sign that no piece holds ends each word
@@ -71,6 +102,12 @@ class PieceEncoder:
         word = np.repeat(np.arange(len(words)), lengths)
         start = np.arange(len(word)) + word  # skips the end signs
         end, done = start + 1, []
+        firsts = np.cumsum(lengths + 1) - lengths - 1
+        for k in np.flatnonzero(lengths > _LONG_WORD):
+            spans = self.relax_long(table, int(firsts[k]), int(firsts[k] + lengths[k]))
+            done.append((*spans, np.full(len(spans[0]), k)))
+        short = lengths[word] <= _LONG_WORD
+        start, end, word = start[short], end[short], word[short]
         while len(start):
             joined = np.full(len(start), _NONE, np.int32)
             reach = end[1:] - start[:-1]
