@@ -96,18 +96,19 @@ def topic_payloads(envelopes: DataFrame, topic: str, schema: str, *keep: str) ->
     return decode(envelopes.filter(F.col("topic") == F.lit(topic)), schema, *keep)
 
 
-def heart_rate(envelopes: DataFrame, *, valid_only: bool = False) -> DataFrame:
+def heart_rate(envelopes: DataFrame, *keep: str, valid_only: bool = False) -> DataFrame:
     """Heart-rate readings: NULL and non-positive values dropped, ``valid`` flags 40..220.
 
-    Invalid readings stay unless ``valid_only``.
+    Invalid readings stay unless ``valid_only``.  ``keep`` names envelope columns to carry along.
     """
-    p = topic_payloads(envelopes, "bpm", schemas.BPM_PAYLOAD)
+    p = topic_payloads(envelopes, "bpm", schemas.BPM_PAYLOAD, *keep)
     hr = F.col("heartrate")
     out = p.filter(hr > 0).select(
         F.col("device_id"),
         epoch_seconds_to_timestamp(F.col("time")).alias("time"),
         hr.alias("heartrate"),
         hr.between(40, 220).alias("valid"),
+        *keep,
     )
     return out.filter(F.col("valid")) if valid_only else out
 
@@ -117,15 +118,16 @@ def positive_readings(envelopes: DataFrame, *, valid_only: bool = False) -> Data
     return heart_rate(envelopes, valid_only=valid_only).select("device_id", "time", "heartrate")
 
 
-def workout_events(envelopes: DataFrame) -> DataFrame:
-    """Every workout start or stop message as a typed event; repeats and replays kept."""
-    p = topic_payloads(envelopes, "workout", schemas.WORKOUT_PAYLOAD)
+def workout_events(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Every workout start or stop message as a typed event; repeats and replays kept, ``keep`` columns carried along."""
+    p = topic_payloads(envelopes, "workout", schemas.WORKOUT_PAYLOAD, *keep)
     return p.select(
         "user_id",
         "workout_id",
         epoch_seconds_to_timestamp(F.col("timestamp")).alias("time"),
         "action",
         "session_id",
+        *keep,
     )
 
 
@@ -135,15 +137,15 @@ PROFILE_COLUMNS = (
 )
 
 
-def profile_changes(envelopes: DataFrame) -> DataFrame:
+def profile_changes(envelopes: DataFrame, *keep: str) -> DataFrame:
     """Every profile change message as a flat typed event with its log position.
 
     Columns: partition, offset, user_id, update_type, the profile attributes with
-    the address flattened, ``updated`` (payload time, fraction kept) and
-    ``ts`` (the raw payload epoch, used for ordering).
+    the address flattened, ``updated`` (payload time, fraction kept),
+    ``ts`` (the raw payload epoch, used for ordering) and the ``keep`` columns.
     """
     p = topic_payloads(envelopes.withColumnsRenamed({"partition": "_part", "offset": "_off"}), "user_info",
-                       schemas.PROFILE_PAYLOAD, "_part", "_off")
+                       schemas.PROFILE_PAYLOAD, "_part", "_off", *keep)
     return p.select(
         F.col("_part").alias("partition"),
         F.col("_off").alias("offset"),
@@ -160,6 +162,7 @@ def profile_changes(envelopes: DataFrame) -> DataFrame:
         F.col("address.zip").alias("zip"),
         epoch_seconds_to_timestamp(F.col("timestamp")).alias("updated"),
         F.col("timestamp").alias("ts"),
+        *keep,
     )
 
 

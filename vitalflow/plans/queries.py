@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalflow.operators import audit, changes, clean, privacy, sessions
+from vitalflow.operators import activity, audit, changes, clean, formats, privacy, restatements, sessions
 from vitalflow.plans.layers import Layers
 from vitalflow.schemas import TYPED_FEEDS, conversion_losses
 from vitalflow.sources.snapshot import read_feed
@@ -256,3 +256,26 @@ def schema_conformance(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionAll, [
         conversion_losses(read_feed(spark, folder, feed), schema).select(F.lit(feed).alias("feed"), "*")
         for feed, schema in TYPED_FEEDS.items()])
+
+
+def conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per typed field of every feed: how many values are filled, and how many become NULL when cleaned."""
+    return formats.conversion_failures(
+        *[read_feed(spark, folder, feed) for feed in ("registrations", "gym_logins", "calendar_days", "envelopes")])
+
+
+def gym_peak_occupancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Visiting devices per gym and day, the most that were there at once, and when."""
+    return activity.gym_peak_occupancy(layers(spark, folder).gym_logs)
+
+
+def weekly_activity(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Active users, workouts and minutes exercised per week, age group and gender."""
+    lay = layers(spark, folder, as_of=as_of, dedup_events=True)
+    return activity.weekly_activity(lay.completed_workouts, lay.user_bins)
+
+
+def report_restatements(spark: SparkSession, folder: str, known_until=None) -> DataFrame:
+    """Workouts whose heart-rate report has changed since an earlier delivery (default: 7 days before the latest)."""
+    return restatements.report_restatements(
+        read_feed(spark, folder, "envelopes"), layers(spark, folder).users, read_feed(spark, folder, "landing_files"), known_until)

@@ -382,7 +382,89 @@ SELECT mac_address, gym, login, logout, coalesce(workouts, 0) AS workouts,
 FROM v LEFT JOIN busy USING (visit) LEFT JOIN n USING (visit)
 """
 
+# Counts the devices present at each login by comparing it with all visits of the gym.
+GYM_PEAK_OCCUPANCY = f"""
+WITH v AS (SELECT gym, lower(mac_address) AS mac, login, logout FROM ({GYM_LOGS_BODY})
+           WHERE gym IS NOT NULL AND mac_address IS NOT NULL AND login <= logout),
+t AS (SELECT DISTINCT gym, login AS moment FROM v),
+n AS (SELECT t.gym, t.moment, count(DISTINCT v.mac) AS present FROM t JOIN v ON v.gym = t.gym AND t.moment BETWEEN v.login AND v.logout
+      GROUP BY t.gym, t.moment),
+d AS (SELECT gym, CAST(login AS DATE) AS date, count(DISTINCT mac) AS visitors FROM v GROUP BY 1, 2)
+SELECT d.gym, d.date, visitors, present AS peak_devices, moment AS peak_at
+FROM d JOIN (SELECT *, row_number() OVER (PARTITION BY gym, CAST(moment AS DATE) ORDER BY present DESC, moment) AS rn FROM n) p
+  ON p.gym = d.gym AND CAST(p.moment AS DATE) = d.date AND rn = 1
+"""
+
+# Cuts each user's week at every begin and end of a workout and adds up the pieces that lie in one.
+WEEKLY_ACTIVITY = f"""
+WITH w AS (SELECT user_id, workout_id, session_id, CAST(date_trunc('week', start_time) AS DATE) AS week,
+                  {_whole('start_time')} AS s, {_whole('end_time')} AS e
+           FROM ({COMPLETED_DEDUP_BODY}) WHERE start_time <= end_time),
+cuts AS (SELECT user_id, week, s AS t FROM w UNION SELECT user_id, week, e FROM w),
+pieces AS (SELECT *, lead(t) OVER (PARTITION BY user_id, week ORDER BY t) AS u FROM cuts),
+busy AS (SELECT user_id, week, sum(u - t) AS seconds FROM (
+           SELECT DISTINCT p.user_id, p.week, t, u FROM pieces p JOIN w USING (user_id, week) WHERE s <= t AND e >= u) GROUP BY ALL),
+n AS (SELECT user_id, week, count(DISTINCT row(workout_id, session_id)) AS workouts FROM w GROUP BY ALL)
+SELECT week AS week_start, age_group, gender, count(*) AS active_users, CAST(sum(workouts) AS BIGINT) AS workouts,
+       CAST(sum(coalesce(seconds, 0)) AS DOUBLE) / 60 AS minutes_exercising
+FROM n LEFT JOIN busy USING (user_id, week) LEFT JOIN ({USER_BINS_BODY}) b USING (user_id)
+GROUP BY week, age_group, gender
+"""
+
+# The same report twice, over the messages known a week before the latest delivery and over all.
+_KNOWN = """(SELECT * FROM all_envelopes WHERE 'landing/' || file_name IN (
+  SELECT path FROM landing_files WHERE modified <= (SELECT max(modified) - INTERVAL 7 DAY FROM landing_files)))"""
+_REPORT = WORKOUT_BPM_SUMMARY
+REPORT_RESTATEMENTS = f"""
+WITH all_envelopes AS (SELECT * FROM envelopes),
+a AS ({_REPORT}),
+b AS ({_REPORT.replace("FROM envelopes", f"FROM {_KNOWN}")})
+SELECT coalesce(a.user_id, b.user_id) AS user_id, coalesce(a.workout_id, b.workout_id) AS workout_id,
+       coalesce(a.session_id, b.session_id) AS session_id,
+       CASE WHEN b.user_id IS NULL THEN 'added' WHEN a.user_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.min_bpm, a.min_bpm, b.avg_bpm, a.avg_bpm, b.max_bpm, a.max_bpm, b.num_recordings, a.num_recordings
+FROM a FULL JOIN b ON a.user_id = b.user_id AND a.workout_id = b.workout_id AND a.session_id = b.session_id
+WHERE a.user_id IS NULL OR b.user_id IS NULL OR a.min_bpm <> b.min_bpm OR a.max_bpm <> b.max_bpm
+   OR a.num_recordings <> b.num_recordings OR abs(a.avg_bpm - b.avg_bpm) > 1e-9 * greatest(a.avg_bpm, b.avg_bpm)
+"""
+
+
+def _table_failures(source: str, field: str, typ: str) -> str:
+    pattern = {"double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}"}.get(typ, "[+-]?[0-9]+")
+    text = f"trim(CAST({field} AS VARCHAR))"
+    finite = f" AND isfinite(TRY_CAST({text} AS DOUBLE))" if typ == "double" else ""
+    return f"""
+SELECT '{source}' AS source, '{field}' AS field, '{typ}' AS declared_type, count(*) FILTER ({text} <> '') AS filled,
+       count(*) FILTER ({text} <> '' AND NOT coalesce(
+         regexp_full_match({text}, '{pattern}') AND TRY_CAST({text} AS {typ}) IS NOT NULL{finite}, false)) AS failed
+FROM {source}"""
+
+
+def _payload_failures(topic: str, path: str, typ: str) -> str:
+    right = {"double": f"isfinite({_dbl(path)})", "date": _DOB_DATE.replace("dob", _str("dob")) + " IS NOT NULL"}.get(
+        typ, f"{_int(path, 'INTEGER' if typ == 'int' else 'BIGINT')} IS NOT NULL")
+    return f"""
+SELECT '{topic}' AS source, '{path.split(".")[-1]}' AS field, '{typ}' AS declared_type, count(*) FILTER ({_str(path)} <> '') AS filled,
+       count(*) FILTER ({_str(path)} <> '' AND NOT coalesce({right}, false)) AS failed
+FROM envelopes WHERE topic = '{topic}'"""
+
+
+CONVERSION_FAILURES = " UNION ALL ".join(
+    [_table_failures(*f) for f in (
+        ("registrations", "user_id", "bigint"), ("registrations", "registration_timestamp", "double"),
+        ("gym_logins", "login", "double"), ("gym_logins", "logout", "double"), ("calendar_days", "date", "date"),
+        *(("calendar_days", c, "int") for c in ("week", "year", "month", "dayofweek", "dayofmonth", "dayofyear")))]
+    + [_payload_failures(*f) for f in (
+        ("bpm", "device_id", "bigint"), ("bpm", "time", "bigint"), ("bpm", "heartrate", "double"),
+        ("workout", "user_id", "int"), ("workout", "workout_id", "int"), ("workout", "session_id", "int"),
+        ("workout", "timestamp", "double"), ("user_info", "user_id", "int"), ("user_info", "address.zip", "int"),
+        ("user_info", "timestamp", "double"), ("user_info", "dob", "date"))])
+
 REFERENCE_SQL = {
+    "conversion_failures": CONVERSION_FAILURES,
+    "gym_peak_occupancy": GYM_PEAK_OCCUPANCY,
+    "report_restatements": REPORT_RESTATEMENTS,
+    "weekly_activity": WEEKLY_ACTIVITY,
     "user_profile_history": USER_PROFILE_HISTORY,
     "gym_visit_activity": GYM_VISIT_ACTIVITY,
     "users": USERS,
