@@ -7,6 +7,7 @@
     spark-submit --py-files vitalflow.zip vitalflow/__main__.py run     --landing PATH --catalog NAME --env NAME
     spark-submit --py-files vitalflow.zip vitalflow/__main__.py refresh --landing PATH --catalog NAME --env NAME --checkpoints PATH
     spark-submit --py-files vitalflow.zip vitalflow/__main__.py erase   --landing PATH --catalog NAME --env NAME
+    spark-submit --py-files vitalflow.zip vitalflow/__main__.py export  --landing PATH --catalog NAME --env NAME --target PATH [--users ID ...]
 
 ``python -m vitalflow ...`` works the same with a local session.  Each command
 prints the row count of every object it wrote and exits non-zero on failure,
@@ -16,6 +17,8 @@ and exits with 1 when a file is missing from the raw tables or from the folder.
 ``counts`` compares the raw tables' row counts with those that the sender expects, stores the
 result in table ``count_report``, prints it and exits with 1 when a count differs.
 ``erase`` removes users who deleted their profile and builds the other tables again.
+``export`` writes all raw records of each user (or of ``--users`` only) to a folder of their own under
+``--target``, a new folder.
 """
 
 from __future__ import annotations
@@ -28,13 +31,15 @@ from vitalflow.session import builder
 
 def parse(argv=None) -> argparse.Namespace:
     p = argparse.ArgumentParser(prog="vitalflow")
-    p.add_argument("command", choices=["bronze", "check", "counts", "silver", "run", "refresh", "erase"])
+    p.add_argument("command", choices=["bronze", "check", "counts", "silver", "run", "refresh", "erase", "export"])
     p.add_argument("--landing", required=True, help="landing folder holding the feed files")
     p.add_argument("--catalog", required=True)
     p.add_argument("--env", required=True)
     p.add_argument("--location", default=None, help="storage location for a new database")
     p.add_argument("--checkpoints", default=None, help="checkpoint folder for the incremental run")
     p.add_argument("--expected", nargs="+", default=[], metavar="CHECK=ROWS", help="counts: rows that each check expects")
+    p.add_argument("--target", default=None, help="export: the new folder to write to")
+    p.add_argument("--users", nargs="+", type=int, default=None, metavar="ID", help="export: user ids (default: all)")
     p.add_argument("--as-of", default=None, help="reference date for ages (default: today, UTC)")
     return p.parse_args(argv)
 
@@ -64,6 +69,13 @@ def main(argv=None) -> int:
         for row in jobs.erase_deleted_users(spark, db, args.landing, as_of=args.as_of).collect():
             print(f"{row.table_name}\t{row.topic or ''}\t{row.rows_erased}\t{row.rows_kept}")
         return 0
+    if args.command == "export":
+        if not args.target:
+            raise SystemExit("--target is required for export")
+        report = jobs.export_user_data(spark, db, args.target, args.users)
+        for row in report.groupBy("table_name").agg({"record_count": "sum"}).collect():
+            print(f"{row[0]}\t{row[1]}")
+        return 0
     if args.command == "bronze":
         out = jobs.load_bronze(spark, args.landing, db, location=args.location)
     elif args.command == "silver":

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from vitalflow.functions.mac import MASK_SUFFIX
 from vitalflow.operators import audit, changes, clean, privacy, reports, sessions
 from vitalflow.operators.clean import DAY, with_day
 from vitalflow.operators.erasure import without_deleted_users
+from vitalflow.operators.exports import user_records
 from vitalflow.plans.by_day import refresh_workout_readings
 from vitalflow.sources import landing as src
 from vitalflow.schemas import TABLES
@@ -227,6 +229,20 @@ def erase_deleted_users(spark: SparkSession, database: str, landing: str, *, as_
         "table_name", "topic", (F.col("rows_before") - kept_rows).alias("rows_erased"), kept_rows.alias("rows_kept"))
 
 
+def export_user_data(spark: SparkSession, database: str, target: str, user_ids: Iterable[int] | None = None) -> DataFrame:
+    """Write each user's raw records to a folder of their own, ``<target>/user_id=<id>``, as JSON lines.
+
+    ``user_ids`` names the users (default: all).  ``target`` must not exist yet, so an export
+    never mixes with an earlier one.  Returns the written records per user, table and topic.
+    """
+    tables = [read_table(spark, qualified(database, table)) for table in BRONZE_TABLES]
+    records = user_records(dict(zip(BRONZE_TABLES, tables, strict=True)), user_ids)
+    records.hint("rebalance", F.col("user_id")).write.partitionBy("user_id").text(target)
+    written = spark.read.schema("value string, user_id bigint").text(target)
+    return written.select("user_id", F.inline(F.array(F.from_json("value", "table_name string, topic string")))) \
+        .groupBy("user_id", "table_name", "topic").agg(F.count(F.lit(1)).alias("record_count"))
+
+
 def delivery_counts(registrations: DataFrame, gym_logins: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Per-check row counts of a delivery as given by the sender: (check_name, expected).
 
