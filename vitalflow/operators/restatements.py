@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vitalflow.operators import changes, clean
 from vitalflow.operators.intervals import interval_join
+from vitalflow.operators.reports import session_heart_rates
 from vitalflow.operators.sessions import SESSION_KEY
 from vitalflow.operators.shares import join_in_shares
 from vitalflow.sources.staging import stage
@@ -27,9 +28,12 @@ def delivered_by(rows: DataFrame, listing: DataFrame, until: Column, folder: str
 
 
 def _figures(name: str, known: Column) -> list[Column]:
-    rate = F.when(known, F.col("heartrate"))
-    return [F.min(rate).alias(f"min_bpm_{name}"), F.avg(rate).alias(f"avg_bpm_{name}"), F.max(rate).alias(f"max_bpm_{name}"),
-            F.count(rate).alias(f"readings_{name}")]
+    """One report's figures from rows of :func:`vitalflow.operators.reports.session_heart_rates`."""
+    def of(column: str) -> Column:
+        return F.when(known, F.col(column))
+
+    return [F.min(of("min_bpm")).alias(f"min_bpm_{name}"), (F.sum(of("total_bpm")) / F.sum(of("readings"))).alias(f"avg_bpm_{name}"),
+            F.max(of("max_bpm")).alias(f"max_bpm_{name}"), F.coalesce(F.sum(of("readings")), F.lit(0)).alias(f"readings_{name}")]
 
 
 def report_restatements(envelopes: DataFrame, users: DataFrame, listing: DataFrame,
@@ -40,9 +44,9 @@ def report_restatements(envelopes: DataFrame, users: DataFrame, listing: DataFra
     'added', 'removed' (the user's profile is gone, say) or 'changed'; figures that a
     report lacks are NULL.  Messages of unlisted files count as not yet known.
 
-    What was known is a part of all messages, so both reports come from one join: each
-    reading in a workout is marked as known if the reading and both ends of the workout
-    were, and one aggregation takes both sets of figures.
+    What was known is a part of all messages, so both reports come from one join of readings
+    and workouts.  Its rows are added up per workout and file first; only these few sums are
+    looked up in the listing, and count as known if both ends of the workout were known too.
     """
     if known_until is None:
         latest = listing.agg(F.max("modified")).first()[0]
@@ -59,8 +63,9 @@ def report_restatements(envelopes: DataFrame, users: DataFrame, listing: DataFra
         *SESSION_KEY, "start_time", "end_time", (F.col("_start") & F.col("_stop")).alias("whole")))
     owners = users.select(F.col("user_id").alias("_owner"), F.col("device_id").alias("_device"))
     worn = sessions.join(owners, F.col("user_id").cast("long") == F.col("_owner")).drop("_owner")
-    readings = marked(clean.heart_rate(envelopes, "file_name").drop("valid"))
-    rates = interval_join(readings, worn, [("device_id", "_device")], "time", "start_time", "end_time").groupBy(*SESSION_KEY).agg(
+    readings = clean.heart_rate(envelopes, "file_name").drop("valid")
+    inside = interval_join(readings, worn, [("device_id", "_device")], "time", "start_time", "end_time")
+    rates = marked(session_heart_rates(inside, "whole", "file_name")).groupBy(*SESSION_KEY).agg(
         *_figures("before", F.col("known") & F.col("whole")), *_figures("after", F.lit(True)))
     # The report counts a reading once for each pair of start and stop that the session has.
     pairs = sessions.groupBy(*SESSION_KEY).agg(F.count_if("whole").alias("pairs_before"), F.count(F.lit(1)).alias("pairs_after"))
