@@ -1,6 +1,7 @@
 """Hard negatives against a plain search over small made-up vectors."""
 
 import math
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -45,6 +46,17 @@ def test_hard_negatives_equal_a_plain_search(spark, monkeypatch):
     assert mined(vectors.unionAll(vectors)) == want  # repeated rows count once
 
 
+def test_copies_of_anchors_are_few_and_never_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(hard_negatives, "PACK_ROWS", 1)
+    monkeypatch.setattr(hard_negatives, "SHARES", 3)
+    found = hard_negatives.hard_negatives(
+        spark.createDataFrame([(k, k % 2, [1.0, k / 40], "x", 0) for k in range(40)], SCHEMA), F.col("id") % 10 == 0)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert re.search(r"pmod\(xxhash64\(ids#\d+, 42\), 3\)", plan)
+
+
 def test_scores_of_huge_vectors_are_held_to_long_integers(spark):
     rows = [(k, k % 2, [3e38 * (-1) ** (k // 4), 1.0], "x", 0) for k in range(12)]
     found = mined(spark.createDataFrame(rows, SCHEMA))

@@ -34,6 +34,7 @@ from .shared import written
 
 PACK_ROWS = 2048
 PACK_ANCHORS = 1024
+SHARES = 64  # into which the packs of rows are dealt; each holds a copy of all anchors
 WINDOW = 64
 REFERENCES = 16  # reference directions: the vectors whose ids hash lowest
 _LOWEST = np.iinfo(np.int64).min
@@ -199,11 +200,14 @@ def _packed(rows: DataFrame, references: np.ndarray, size: int, positives: int =
     return rows.select("id", "label", "vector", "ranges").mapInArrow(pack, ", ".join(f"{part} binary" for part in PARTS))
 
 
-def _compared(anchors: DataFrame, rows: DataFrame, shares: int, function: Callable[[Pack, Pack], pa.RecordBatch], result: str) -> DataFrame:
+def _compared(anchors: DataFrame, rows: DataFrame, packs: int, function: Callable[[Pack, Pack], pa.RecordBatch], result: str) -> DataFrame:
     """What ``function`` returns for every pack of anchors with every pack of rows.
 
-    The packs of rows are dealt into ``shares``, and each pack of anchors is copied to every share.
+    The packs of rows (about ``packs``) are dealt into shares, and each pack of anchors is copied to
+    every share.  The copies grow with the table, so they are shuffled and never broadcast.
     """
+    shares = min(packs, SHARES)
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for pair in zip(*(column.to_pylist() for column in batch.columns), strict=True):
@@ -211,7 +215,7 @@ def _compared(anchors: DataFrame, rows: DataFrame, shares: int, function: Callab
 
     copies = anchors.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shares - 1).cast("long"))))
     dealt = rows.select(F.pmod(F.xxhash64("ids"), F.lit(shares)).alias("share"), *[F.col(part).alias(f"row_{part}") for part in PARTS])
-    return copies.join(dealt, "share").select(*PARTS, *[f"row_{part}" for part in PARTS]).mapInArrow(compare, result)
+    return copies.hint("merge").join(dealt, "share").select(*PARTS, *[f"row_{part}" for part in PARTS]).mapInArrow(compare, result)
 
 
 def _first(rows: DataFrame, keys: list[str], id_col: str, count: int) -> DataFrame:
@@ -245,18 +249,18 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "vec_id"
     total, chosen, width = rows.agg(F.count(F.lit(1)), F.count_if(is_anchor), F.max(F.size("vector"))).first()
     directions = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(REFERENCES).collect()
     references = filled(pa.array([r.vector for r in directions] or [[]], pa.list_(pa.int64())), width or 0)
-    shares, anchor_packs = max(1, -(-total // PACK_ROWS)), max(1, -(-chosen // PACK_ANCHORS))
-    packs = written(_packed(_by_angle(rows, references, shares), references, PACK_ROWS), "row-packs")
+    row_packs, anchor_packs = max(1, -(-total // PACK_ROWS)), max(1, -(-chosen // PACK_ANCHORS))
+    packs = written(_packed(_by_angle(rows, references, row_packs), references, PACK_ROWS), "row-packs")
 
     anchors = rows.where(is_anchor)
-    found = _compared(_packed(anchors.repartition(anchor_packs), references, PACK_ANCHORS), packs, shares,
+    found = _compared(_packed(anchors.repartition(anchor_packs), references, PACK_ANCHORS), packs, row_packs,
                       lambda a, r: best_positives(a, r, positives), "anchor_id long, positive_id long, score long")
     share = F.col("score").cast("decimal(19, 0)") / 100
     low, high = F.ceil(share * low_percent).cast("long"), F.floor(share * high_percent).cast("long")
     ranges = _first(found, ["anchor_id"], "positive_id", positives).groupBy(F.col("anchor_id").alias("id")).agg(
         F.flatten(F.collect_list(F.array("positive_id", "score", low, F.greatest(F.lit(0), high - low + 1)))).alias("ranges"))
     anchors = written(anchors.drop("ranges").join(ranges, "id"), "anchors")
-    found = _compared(_packed(anchors.repartition(anchor_packs), references, PACK_ANCHORS, positives), packs, shares,
+    found = _compared(_packed(anchors.repartition(anchor_packs), references, PACK_ANCHORS, positives), packs, row_packs,
                       lambda a, r: best_negatives(a, r, negatives),
                       "anchor_id long, positive_id long, positive_score long, negative_id long, score long")
     return _first(found, ["anchor_id", "positive_id"], "negative_id", negatives).select(
