@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import landing_files as lf
 import support
-from vitalflow.operators import changes, clean, erasure
+from vitalflow.operators import changes, clean, erasure, exports
 from vitalflow.plans import jobs
 
 REGISTRATIONS = "user_id string, device_id long, mac_address string, registration_timestamp string"
@@ -81,3 +81,15 @@ def test_export_gives_each_record_to_one_user_at_most(spark, tmp_path, database)
     assert [line["value"] for line in lines if line["table_name"] == messages] == [log[0][1]]
     only = jobs.export_user_data(spark, database, str(tmp_path / "one"), [2])
     assert {r.user_id for r in only.collect()} == {2}
+
+
+def test_export_counts_without_listing_a_folder_per_user(spark, tmp_path, database, monkeypatch, capsys):
+    rows = [(str(k), k, f"aa:{k}", "5") for k in range(30)]
+    spark.createDataFrame(rows, REGISTRATIONS).write.saveAsTable(f"{database}.registered_users_bz")
+    spark.createDataFrame([("aa:1", 1, "1", "2")], LOGINS).write.saveAsTable(f"{database}.gym_logins_bz")
+    spark.createDataFrame([("3", None, "bpm", 0, 1, 5)], MESSAGES).write.saveAsTable(f"{database}.kafka_multiplex_bz")
+    report = jobs.export_user_data(spark, database, str(tmp_path / "export"))
+    assert report.count() == 32 and report.inputFiles() == []
+    monkeypatch.setattr(exports, "MOST_BROADCAST", 29)
+    exports.user_records({name: spark.table(f"{database}.{name}") for name in jobs.BRONZE_TABLES}).explain()
+    assert "Broadcast" not in capsys.readouterr().out
