@@ -57,6 +57,16 @@ def test_ingestion_equals_batch_load(spark, delivered):
         assert names == {os.path.basename(r[0]) for r in batch.select("source_file").distinct().collect()}
 
 
+def test_a_small_micro_batch_adds_one_file_per_partition(spark, tmp_path, database):
+    lf.write_all(str(tmp_path))
+    raw, readings = f"{database}.kafka_multiplex_bz", f"{database}.heart_rate"
+    drain(ingest_feed(spark, "envelopes", str(tmp_path), raw, str(tmp_path / "ck" / "raw")))
+    drain(stream_heart_rate(spark, raw, readings, str(tmp_path / "ck" / "readings")))
+    for table, parts in ((raw, ["topic", "week_part"]), (readings, ["day"])):
+        stored = read_table(spark, table)
+        assert stored.select("_metadata.file_path").distinct().count() == stored.select(*parts).distinct().count()
+
+
 def test_users_stream_inserts_only_new_keys(spark, delivered, tmp_path):
     database, ck, _ = delivered
     target = f"{database}.users"
