@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vitalflow.sources.keyed import PART, insert_new, merge_by_key, write_keyed
-from vitalflow.sources.tables import read_table, refresh_table
+from vitalflow.sources.tables import read_table, refresh_table, replace_partitions
 
 
 def test_a_failed_refresh_leaves_the_old_table(spark, database):
@@ -60,3 +60,20 @@ def test_merging_rewrites_the_touched_parts_only(spark, database):
     write_keyed(spark.range(0), f"{database}.empty", "id")
     merge_by_key(spark, spark.range(3), f"{database}.empty", lambda rows: rows.distinct())
     assert read_table(spark, f"{database}.empty").count() == 3
+
+
+def test_partitions_are_replaced_without_reading_the_new_rows_back(spark, database):
+    name, context = f"{database}.t", spark.sparkContext
+    refresh_table(spark.range(12).select("id", (F.col("id") % 6).alias("p")), name, partition_by=["p"])
+
+    def jobs(group, write):
+        context.setJobGroup(group, group)
+        write()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    new = spark.range(100, 104).select("id", (F.col("id") % 4 + 3).alias("p"))  # parts 3 to 6, of which 6 is new
+    alone = jobs(f"{name} alone", lambda: new.hint("rebalance", F.col("p")).write.format("noop").mode("overwrite").save())
+    assert jobs(f"{name} replaced", lambda: replace_partitions(new, name, "p", [2, 3, 4, 5, 6])) == alone
+    assert sorted((r.p, r.id) for r in read_table(spark, name).collect()) == [
+        (0, 0), (0, 6), (1, 1), (1, 7), (3, 100), (4, 101), (5, 102), (6, 103)]
