@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 import landing_files as lf
 import support
-from vitalflow.operators import changes, clean, erasure, exports
+from vitalflow.operators import changes, clean, erasure, exports, shares
 from vitalflow.plans import jobs
 
 REGISTRATIONS = "user_id string, device_id long, mac_address string, registration_timestamp string"
@@ -45,6 +45,26 @@ def test_only_what_belongs_to_deleted_users_goes(spark):
     assert [df.count() for df in erasure.without_deleted_users(registrations.limit(0), logins.limit(0), messages.limit(0))] == [0, 0, 0]
 
 
+def test_messages_stay_in_place_while_the_list_of_users_fits_into_a_task(spark, monkeypatch, capsys):
+    gone = spark.createDataFrame([(k,) for k in range(0, 60, 2)], "user_id long")
+    messages = spark.range(100).select(F.when(F.col("id") > 0, F.col("id")).alias("id"))
+
+    def kept():
+        left = erasure.without(messages, {"user": F.col("id")}, {"user": gone})
+        left.explain()
+        return sorted(row.id or 0 for row in left.collect()), "SortMergeJoin" in capsys.readouterr().out
+
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "300")  # holds the list, but not a copy for each share
+    try:
+        stay = [0, *(k for k in range(1, 100) if k % 2 or k >= 60)]
+        assert kept() == (stay, False)
+        monkeypatch.setattr(shares, "MOST_BROADCAST", 29)
+        assert kept() == (stay, True)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_the_job_rewrites_raw_tables_and_rebuilds_the_rest(spark, tmp_path, database):
     landing = tmp_path / "landing"
     landing.mkdir()
