@@ -130,3 +130,22 @@ def test_interval_expansion_finds_all_repeats():
     near_dedup.drop_near_duplicates, chunk_dedup.drop_repeated_passages, repeated_bytes.drop_repeated_bytes])
 def test_empty_table(docs, operator):
     assert operator(docs.limit(0)).count() == 0
+
+
+def test_interval_expansion_keeps_copies_together(monkeypatch):
+    # Made-up text in 200 copies, each with one changed byte that sorts after all others.
+    random, length, sorted_places, argsort = np.random.default_rng(6), 210, [], np.argsort
+    copies = np.tile(np.append(random.integers(97, 123, 300), 255).astype(np.uint8), (200, 1))
+    copies[np.arange(200), random.integers(0, 300, 200)] = 126
+    data = copies.ravel()
+
+    def counted(values, **options):
+        sorted_places.append(len(values))
+        return argsort(values, **options)
+
+    monkeypatch.setattr(np, "argsort", counted)
+    got = repeated_strings(data, length)
+    around = data.tobytes() + data.tobytes()[:length]
+    seen = Counter(around[k:k + length] for k in range(len(data)))
+    assert got.tolist() == [seen[around[k:k + length]] > 1 for k in range(len(data))]
+    assert sum(sorted_places) < 10 * len(data)  # a copy more must not add work at every step
